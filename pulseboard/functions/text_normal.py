@@ -8,6 +8,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _normal(value: str | None) -> str | None:
@@ -16,6 +17,6 @@ def _normal(value: str | None) -> str | None:
     return unicodedata.normalize("NFKC", value).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_form(values: pd.Series) -> pd.Series:
     return values.map(_normal, na_action="ignore")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.instants import parse_instant
 from pulseboard.functions.json_doc import integer_member, member, object_keys, string_member
-from pulseboard.operators.parsing import BAD_JSON, BAD_TIMESTAMP, with_document
+from pulseboard.operators.parsing import BAD_JSON, BAD_TIMESTAMP, settle, with_document
 
 KEYED_FIELDS = ("event_id", "timestamp", "language", "nation")
 UNKNOWN_FIELD = "unknown_field"
@@ -57,13 +57,14 @@ def conform(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
                .when(F.col("_event_id").isNull(), F.lit(NULL_KEY))
                .when(~F.col("_ts_absent") & F.col("_instant").isNull(), F.lit(BAD_TIMESTAMP)))
     valid = reason.isNull()
-    return staged.select(
-        *[F.col(f"_k_{c}").alias(c) for c in keep],
+    settled = settle(staged, kcols, [
         reason.alias("reason"),
         F.when(valid, F.col("_event_id")).alias("event_id"),
         F.when(valid, F.col("_instant")).alias("event_time"),
         F.when(valid, string_member(F.col("doc"), "language")).alias("language"),
-        F.when(valid, string_member(F.col("doc"), "nation")).alias("nation"))
+        F.when(valid, string_member(F.col("doc"), "nation")).alias("nation")])
+    return settled.select(*[F.col(f"_k_{c}").alias(c) for c in keep], "reason", "event_id", "event_time",
+                          "language", "nation")
 
 
 def valid_versions(records: DataFrame) -> DataFrame:

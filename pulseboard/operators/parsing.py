@@ -45,8 +45,7 @@ def parse_records(records: DataFrame, keep: list[str] | None = None, with_text:
     ok = F.col("_instant").isNotNull()
     reason = (F.when(F.col("doc").isNull(), F.lit(BAD_JSON))
                .when(~ok, F.lit(BAD_TIMESTAMP)))
-    out = [
-        *keep,
+    fields = [
         reason.alias("reason"),
         ok.alias("accepted"),
         F.col("_instant").alias("event_time"),
@@ -55,8 +54,17 @@ def parse_records(records: DataFrame, keep: list[str] | None = None, with_text:
         F.when(ok, string_member(F.col("doc"), "type")).alias("event_type"),
     ]
     if with_text:
-        out.append("value_text")
-    return parsed.select(*out)
+        fields.append(F.col("value_text"))
+    return settle(parsed, keep, fields)
+
+
+def settle(df: DataFrame, keep: list[str], fields: list) -> DataFrame:
+    """Select ``keep`` and ``fields`` through a one-row generator.
+
+    The optimizer pushes filters below projections by inlining the projected
+    expressions, which would re-run the JSON parse inside every filter.  A
+    filter on a generator's output stays above it, so each parse runs once."""
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def accepted_events(records: DataFrame, keep: list[str] | None = None, with_text: bool = False) -> DataFrame:

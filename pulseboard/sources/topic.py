@@ -61,8 +61,15 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record name.  Copies are identical, so any one is kept."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per record name.
+
+    A landed copy is identical to its original in every column, so on a batch
+    the rows (already narrowed to the columns a job needs, all derived from the
+    record alone) are de-duplicated whole: a hash aggregate with no buffers and
+    a map-side pre-pass.  On a stream, state holds only the record names."""
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def committed_positions(commits: DataFrame, group_id: str, topic: str) -> DataFrame:

@@ -25,3 +25,13 @@ def parse_instant(text: Column) -> Column:
     canonical = F.concat(F.substring(text, 1, 19), F.lit("."), millis, F.lit("Z"))
     parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
     return F.when(text.rlike(ISO_INSTANT), parsed)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The instant truncated to its UTC hour."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("long") * F.lit(3_600_000_000))

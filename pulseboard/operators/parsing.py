@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.envelope import value_text
-from pulseboard.functions.instants import parse_instant
+from pulseboard.functions.instants import parse_instant, utc_date
 from pulseboard.functions.json_doc import member_text, strict_object, string_member
 
 BAD_JSON = "bad_json"
@@ -81,7 +81,7 @@ def archive_rows(records: DataFrame) -> DataFrame:
         "topic", "partition", "offset",
         F.col("event_time").alias("timestamp"), "language", "nation",
         F.col("value_text").alias("payload"),
-        F.to_date(F.col("event_time")).alias("event_date"))
+        utc_date(F.col("event_time")).alias("event_date"))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulseboard.functions.instants import utc_hour
 from pulseboard.operators import archive_stats as A
 from pulseboard.operators import rankings as R
 from pulseboard.sources.archive import read_archive, scan_dates
@@ -39,7 +40,7 @@ def daily_nation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived events per UTC hour, with those lacking a language or nation."""
     archive = read_archive(spark, data_dir)
-    return archive.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return archive.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("language").isNull()).alias("null_language"),
         F.count_if(F.col("nation").isNull()).alias("null_nation"))

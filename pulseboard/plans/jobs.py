@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.functions.instants import utc_date
 from pulseboard.operators import keyed as K
 from pulseboard.operators import notify as N
 from pulseboard.operators import parsing as P
@@ -139,7 +140,7 @@ def backfill_archive_dates(spark: SparkSession, data_dir: str, first_date="2025-
     rows = distinct_records(P.archive_rows(records))
     in_range = scan_dates(rows, first_date, last_date).drop("topic")
     replace_partitions(in_range, archive_path, ["event_date"])
-    rejects = distinct_records(P.rejected_records(records)).withColumn("record_date", F.to_date("timestamp"))
+    rejects = distinct_records(P.rejected_records(records)).withColumn("record_date", utc_date(F.col("timestamp")))
     replace_partitions(rejects.where(F.col("record_date").between(F.lit(first_date).cast("date"),
                                                                   F.lit(last_date).cast("date"))).drop("topic"),
                        f"{run}/quarantine", ["record_date"])

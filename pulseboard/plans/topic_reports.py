@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.functions.instants import utc_date, utc_hour
 from pulseboard.functions.envelope import key_id, utf8_flag, value_text
 from pulseboard.operators import parsing as P
 from pulseboard.operators import rankings as R
@@ -58,7 +59,7 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused records per hour of record time and reason."""
     parsed = P.parse_records(event_records(spark, data_dir), keep=[*RECORD_KEY, "timestamp"])
     rejects = distinct_records(parsed.where(~F.col("accepted")).select(*RECORD_KEY, "timestamp", "reason"))
-    return (rejects.groupBy(F.date_trunc("hour", F.col("timestamp")).alias("hour"), "reason")
+    return (rejects.groupBy(utc_hour(F.col("timestamp")).alias("hour"), "reason")
             .agg(F.count(F.lit(1)).alias("rejects")))
 
 
@@ -90,7 +91,7 @@ def lateness_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000
     timed = distinct_records(_timed_events(spark, data_dir))
     lateness = S.seconds_between(F.col("record_time"), F.col("event_time"))
     q = F.percentile_approx(lateness, [0.5, 0.9, 0.99], accuracy)
-    daily = timed.groupBy(F.to_date("record_time").alias("day")).agg(
+    daily = timed.groupBy(utc_date(F.col("record_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"), q.alias("_q"))
     return daily.select("day", "events", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                         F.col("_q")[2].alias("p99"))

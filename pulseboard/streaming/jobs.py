@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulseboard.functions.instants import utc_date
 from pulseboard.functions.envelope import key_id, lenient_text
 from pulseboard.operators import keyed as K
 from pulseboard.operators import notify as N
@@ -81,7 +82,7 @@ def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, quarantine
     try:
         accepted = parsed.where(F.col("accepted")).select(
             "partition", "offset", F.col("event_time").alias("timestamp"), "language", "nation",
-            F.col("value_text").alias("payload"), F.to_date("event_time").alias("event_date"))
+            F.col("value_text").alias("payload"), utc_date(F.col("event_time")).alias("event_date"))
         write_batch(accepted, archive_path, batch_id, partition_by=["event_date"])
         rejects = parsed.where(~F.col("accepted")).select(
             "partition", "offset", "key", "value", F.col("timestamp").alias("record_time"), "reason")

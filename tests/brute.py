@@ -145,3 +145,64 @@ def key_id(key: bytes | None):
     if key is None or len(key) != 8:
         return None
     return int.from_bytes(key, "big", signed=True)
+
+
+KEYED_FIELDS = {"event_id", "timestamp", "language", "nation"}
+
+
+def conform_keyed(value: bytes | None):
+    """(reason, event_id, timestamp, language, nation) of one keyed record."""
+    obj = json_object(value)
+    if obj is None:
+        return "bad_json", None, None, None, None
+    if set(obj) - KEYED_FIELDS:
+        return "unknown_field", None, None, None, None
+    eid = obj.get("event_id")
+    if not isinstance(eid, int) or isinstance(eid, bool):
+        return "null_key", None, None, None, None
+    ts = obj.get("timestamp")
+    t = None
+    if ts is not None:
+        t = instant(ts)
+        if t is None:
+            return "bad_timestamp", None, None, None, None
+
+    def s(name):
+        v = obj.get(name)
+        return v if isinstance(v, str) else None
+    return None, eid, t, s("language"), s("nation")
+
+
+def distinct(records):
+    """Records keyed by (topic, partition, offset)."""
+    out = {}
+    for r in records:
+        out[(r["topic"], r["partition"], r["offset"])] = r
+    return list(out.values())
+
+
+def version_order(versions):
+    """Versions of one event_id in version order."""
+    if len({v["partition"] for v in versions}) == 1:
+        return sorted(versions, key=lambda v: v["offset"])
+    return sorted(versions, key=lambda v: (v["timestamp"], v["partition"], v["offset"]))
+
+
+def keyed_versions(records):
+    """event_id -> ordered valid versions (dicts with record fields and row)."""
+    by_id = {}
+    for r in distinct(records):
+        reason, eid, t, lang, nation = conform_keyed(r["value"])
+        if reason is None:
+            by_id.setdefault(eid, []).append({**r, "row": (eid, t, lang, nation)})
+    return {eid: version_order(vs) for eid, vs in by_id.items()}
+
+
+def merged_store(store_rows, records):
+    """event_id -> (event_id, timestamp, language, nation, written_at) after merging."""
+    out = {r["event_id"]: (r["event_id"], r["timestamp"], r["language"], r["nation"], r["written_at"])
+           for r in store_rows}
+    for eid, vs in keyed_versions(records).items():
+        last = vs[-1]
+        out[eid] = (*last["row"], last["timestamp"])
+    return out

@@ -70,7 +70,7 @@ def _send_partition(transport_factory: Callable[[], object]):
             for pdf in batches:
                 status, error = [], []
                 for row in pdf.itertuples(index=False):
-                    if not row._valid:
+                    if not row.deliverable:
                         status.append(FAILED)
                         error.append(INVALID_ADDRESS)
                         continue
@@ -82,7 +82,7 @@ def _send_partition(transport_factory: Callable[[], object]):
                     except Exception as exc:  # a failed send fails only this message
                         status.append(FAILED)
                         error.append(f"{type(exc).__name__}: {exc}"[:500])
-                out = pdf.drop(columns=["_valid"])
+                out = pdf.drop(columns=["deliverable"])
                 out["status"] = status
                 out["error"] = error
                 yield out
@@ -106,6 +106,6 @@ def deliver(messages: DataFrame, transport_factory: Callable[[], object] | None
             *messages.columns,
             F.when(valid, F.lit(SENT)).otherwise(F.lit(FAILED)).alias("status"),
             F.when(valid, F.lit(None).cast("string")).otherwise(F.lit(INVALID_ADDRESS)).alias("error"))
-    staged = messages.select(*messages.columns, valid.alias("_valid"))
+    staged = messages.select(*messages.columns, valid.alias("deliverable"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in messages.schema.fields)
     return staged.mapInPandas(_send_partition(transport_factory), f"{schema}, status string, error string")

@@ -9,6 +9,9 @@ import pytest
 ROOT = Path(__file__).resolve().parents[1]
 sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
+# Python workers start from this environment: let them import the package and test helpers.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [str(ROOT), str(Path(__file__).resolve().parent), os.environ.get("PYTHONPATH", "")])
 
 from pulseboard.session import build_session  # noqa: E402
 

@@ -13,7 +13,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 os.environ["PYTHONPATH"] = os.pathsep.join(
     [str(ROOT), str(Path(__file__).resolve().parent), os.environ.get("PYTHONPATH", "")])
 
-from pulseboard.session import build_session  # noqa: E402
 
 TABLES = ["topic_records", "keyed_records", "keyed_store", "event_archive", "committed_offsets", "board_ticks"]
 
@@ -24,6 +23,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from pulseboard.session import build_session
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(
         "pulseboard-tests", master="local[4]",

@@ -1,25 +1,26 @@
 """Writers for the tables the jobs maintain.
 
 Micro-batch writers are idempotent: each batch writes into its own
-``ingest_batch=<id>`` partition with dynamic partition overwrite, so a batch
-re-run after a failure replaces its own earlier output instead of adding to it.
+``ingest_batch=<id>`` folder, so a batch re-run after a failure replaces its
+own earlier output and nothing else.  Rows are rebalanced on the partition
+columns first: adaptive execution keeps the files per partition few and splits
+a partition that holds most of a batch over several tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BATCH_COLUMN = "ingest_batch"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch under ``path``, replacing any earlier attempt of the
-    same batch and nothing else."""
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*(partition_by or []), BATCH_COLUMN)
-       .parquet(path))
+    """Write one micro-batch to ``<path>/ingest_batch=<batch_id>``, replacing any
+    earlier attempt of the same batch and nothing else."""
+    partition_by = partition_by or []
+    (df.hint("rebalance", *partition_by)
+       .write.mode("overwrite").partitionBy(*partition_by)
+       .parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"))
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

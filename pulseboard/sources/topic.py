@@ -30,9 +30,20 @@ RECORD_SCHEMA = T.StructType([
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Landed topic records (a batch DataFrame with the standard record schema)."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Landed topic records (a batch DataFrame with the standard record schema).
+
+    Parsing JSON dominates the cost of most jobs over records.  A large topic
+    yields many more splits than there are cores, but a small one (a few files,
+    one row group each) can leave all parsing to one task; with ``spread`` such
+    an input is dealt round-robin over the session's default parallelism.
+    Inputs with enough splits are left as they are, so nothing is shuffled."""
+    records = spark.read.schema(RECORD_SCHEMA).parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if records.rdd.getNumPartitions() < cores:
+            records = records.repartition(2 * cores)
+    return records
 
 
 def read_records_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",

@@ -76,13 +76,13 @@ def start_audit_log(records: DataFrame, audit_path: str, checkpoint: str, availa
 
 def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, quarantine_path: str) -> None:
     """Parse one micro-batch once; accepted events go to the archive (by event
-    date), refused records to the quarantine with their reason."""
-    parsed = P.parse_records(batch, keep=["partition", "offset", "key", "value", "timestamp"], with_text=True)
-    parsed = parsed.persist()
+    date), refused records to the quarantine with their reason.  The parsed
+    batch is cached once, holding each value only as bytes."""
+    parsed = P.parse_records(batch, keep=["partition", "offset", "key", "value", "timestamp"]).persist()
     try:
         accepted = parsed.where(F.col("accepted")).select(
             "partition", "offset", F.col("event_time").alias("timestamp"), "language", "nation",
-            F.col("value_text").alias("payload"), utc_date(F.col("event_time")).alias("event_date"))
+            F.col("value").cast("string").alias("payload"), utc_date(F.col("event_time")).alias("event_date"))
         write_batch(accepted, archive_path, batch_id, partition_by=["event_date"])
         rejects = parsed.where(~F.col("accepted")).select(
             "partition", "offset", "key", "value", F.col("timestamp").alias("record_time"), "reason")

@@ -135,3 +135,128 @@ def leaderboards_from_topic(spark: SparkSession, data_dir: str, as_of="2025-04-0
     events = P.accepted_events(event_records(spark, data_dir), keep=RECORD_KEY)
     recent = R.recent(events, as_of, window, ts_col="event_time")
     return R.boards(distinct_records(recent.select(*RECORD_KEY, "language", "nation")), k)
+
+
+# The same results in SQL, for DuckDB over the same tables.  DuckDB's JSON
+# reader is a little more lenient than strict JSON (it takes NaN and trailing
+# commas); the statements hold for tables without such values.
+EVENT_RECORDS_CTE = r"""
+records AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM topic_records),
+texts AS (SELECT *, try(decode(value)) AS t FROM records),
+docs AS (
+  SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS j
+  FROM texts),
+stamped AS (
+  SELECT *, CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN j ->> '$.timestamp' END AS ts_text FROM docs),
+timed AS (
+  SELECT *,
+         CASE WHEN regexp_matches(ts_text, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$')
+              THEN (try_strptime(substr(ts_text, 1, 19), '%Y-%m-%dT%H:%M:%S')
+                    + to_milliseconds(CAST(rpad(regexp_extract(ts_text, '\.(\d+)Z$', 1), 3, '0') AS INTEGER)))
+                   AT TIME ZONE 'UTC'
+         END AS event_time
+  FROM stamped),
+events AS (
+  SELECT *,
+         CASE WHEN j IS NULL THEN 'bad_json' WHEN event_time IS NULL THEN 'bad_timestamp' END AS reason,
+         CASE WHEN event_time IS NOT NULL AND json_type(j, '$.language') = 'VARCHAR' THEN j ->> '$.language' END AS language,
+         CASE WHEN event_time IS NOT NULL AND json_type(j, '$.nation') = 'VARCHAR' THEN j ->> '$.nation' END AS nation,
+         CASE WHEN event_time IS NOT NULL AND json_type(j, '$.type') = 'VARCHAR' THEN j ->> '$.type' END AS event_type
+  FROM timed)
+"""
+
+PARSED_EVENTS_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT "partition", "offset", reason IS NULL AS accepted, reason, event_time AS "timestamp", language, nation, event_type
+FROM events
+"""
+
+PARSED_INSTANTS_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT "partition", "offset",
+       CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN j ->> '$.timestamp'
+            WHEN json_type(j, '$.timestamp') <> 'NULL' THEN CAST(j -> '$.timestamp' AS VARCHAR) END AS raw,
+       event_time AS instant
+FROM events WHERE j IS NOT NULL
+"""
+
+REJECTED_RECORDS_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT "partition", "offset", key, value, reason FROM events WHERE reason IS NOT NULL
+"""
+
+HOURLY_REJECTS_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT date_trunc('hour', "timestamp") AS hour, reason, count(*) AS rejects
+FROM events WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT "partition", "offset", event_time, "timestamp" AS record_time,
+       (epoch_us("timestamp") - epoch_us(event_time)) / 1e6 AS lateness_seconds
+FROM events WHERE reason IS NULL AND (epoch_us("timestamp") - epoch_us(event_time)) / 1e6 > 60
+"""
+
+FUTURE_DATED_EVENTS_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT "partition", "offset", event_time, "timestamp" AS record_time,
+       (epoch_us(event_time) - epoch_us("timestamp")) / 1e6 AS ahead_seconds
+FROM events WHERE reason IS NULL AND (epoch_us(event_time) - epoch_us("timestamp")) / 1e6 > 60
+"""
+
+TOPIC_LEADERBOARDS_SQL = "WITH " + EVENT_RECORDS_CTE + """,
+recent AS (SELECT language, nation FROM events
+           WHERE reason IS NULL AND event_time > TIMESTAMPTZ '2025-04-01 00:00:00+00' - INTERVAL 180 SECOND),
+keyed AS (SELECT 'language' AS dimension, language AS key FROM recent
+          UNION ALL SELECT 'nation', nation FROM recent)
+SELECT dimension,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY count(*) DESC, key ASC NULLS LAST) AS INTEGER) AS rank,
+       key, count(*) AS count
+FROM keyed GROUP BY dimension, key QUALIFY rank <= 3
+"""
+
+DUPLICATE_VALUES_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM topic_records WHERE value IS NOT NULL)
+SELECT min({'p': "partition", 'o': "offset"}).p AS first_partition, min({'p': "partition", 'o': "offset"}).o AS first_offset,
+       count(*) AS copies, (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS span_seconds
+FROM records GROUP BY value HAVING count(*) >= 2
+"""
+
+KEY_ID_SQL = """CASE WHEN octet_length(key) = 8 THEN CAST(
+    CASE WHEN CAST('0x' || hex(key) AS UBIGINT) >= 9223372036854775808
+         THEN CAST(CAST('0x' || hex(key) AS UBIGINT) AS HUGEINT) - 18446744073709551616
+         ELSE CAST(CAST('0x' || hex(key) AS UBIGINT) AS HUGEINT) END AS BIGINT) END"""
+
+PARTITION_LOAD_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", key FROM topic_records),
+per_key AS (SELECT "partition", key, count(*) AS n FROM records GROUP BY ALL),
+ranked AS (SELECT *, """ + KEY_ID_SQL + """ AS key_id FROM per_key),
+top AS (SELECT "partition", key_id, n, row_number() OVER (PARTITION BY "partition" ORDER BY n DESC, key_id ASC NULLS LAST) AS r
+        FROM ranked WHERE key IS NOT NULL)
+SELECT p."partition", sum(p.n) AS records, coalesce(sum(p.n) FILTER (WHERE p.key IS NULL), 0) AS null_keys,
+       count(p.key) AS distinct_keys, any_value(t.key_id) AS top_key_id, any_value(t.n) / sum(p.n) AS top_key_share
+FROM per_key p LEFT JOIN top t ON t."partition" = p."partition" AND t.r = 1
+GROUP BY p."partition"
+"""
+
+CONSUMER_LAG_SQL = """
+WITH offsets AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM topic_records WHERE topic = 'forge.events.raw'
+  UNION SELECT DISTINCT topic, "partition", "offset" FROM keyed_records WHERE topic = 'forge.rows.keyed'),
+parts AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM offsets GROUP BY ALL),
+groups AS (SELECT DISTINCT group_id, topic FROM committed_offsets),
+commits AS (SELECT group_id, topic, "partition", max(committed_offset) AS committed_offset FROM committed_offsets GROUP BY ALL),
+grid AS (SELECT g.group_id, g.topic, p."partition", c.committed_offset, p.end_offset
+         FROM groups g JOIN parts p ON p.topic = g.topic
+         LEFT JOIN commits c ON c.group_id = g.group_id AND c.topic = g.topic AND c."partition" = p."partition")
+SELECT g.group_id, g.topic, g."partition", g.committed_offset, g.end_offset,
+       count(o."offset") FILTER (WHERE g.committed_offset IS NULL OR o."offset" >= g.committed_offset) AS pending
+FROM grid g JOIN offsets o ON o.topic = g.topic AND o."partition" = g."partition"
+GROUP BY ALL
+"""
+
+DECODED_ENVELOPE_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_records
+  UNION SELECT DISTINCT topic, "partition", "offset", key, value FROM keyed_records)
+SELECT topic, "partition", "offset", """ + KEY_ID_SQL + """ AS key_id,
+       CASE WHEN value IS NOT NULL THEN try(decode(value)) IS NOT NULL END AS valid_utf8,
+       try(decode(value)) AS value_text
+FROM records
+"""

@@ -16,7 +16,9 @@ from pulseboard.operators import notify as N
 from pulseboard.operators import parsing as P
 from pulseboard.operators import rankings as R
 from pulseboard.plans.archive_rankings import DEFAULT_AS_OF, board_rows
-from pulseboard.plans.keyed_tables import distinct_versions, keyed_store
+from pulseboard.plans.keyed_tables import KEYED_RECORDS_CTE, distinct_versions, keyed_store
+from pulseboard.plans.notifications import RECIPIENTS_CTE
+from pulseboard.plans.topic_reports import EVENT_RECORDS_CTE
 from pulseboard.session import new_run_dir
 from pulseboard.sources.archive import read_archive, scan_dates
 from pulseboard.sources.sinks import append_table, publish_boards, replace_partitions, write_batch
@@ -207,3 +209,80 @@ def merge_and_write_keyed_store(spark: SparkSession, data_dir: str, out_path: st
     append_table(rejects, f"{out_path}/quarantine")
     K.resolve_latest(distinct_versions(records), keyed_store(spark, data_dir)).write.parquet(f"{out_path}/table")
     return spark.read.parquet(f"{out_path}/table")
+
+
+# What the jobs write, in SQL for DuckDB over the same tables.
+ARCHIVED_EVENTS_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT "partition", "offset", event_time AS "timestamp", language, nation, t AS payload,
+       CAST(timezone('UTC', event_time) AS DATE) AS event_date
+FROM events WHERE reason IS NULL
+"""
+
+RELAYED_RECORDS_SQL = """
+SELECT DISTINCT "partition" AS source_partition, "offset" AS source_offset, key, value FROM topic_records
+"""
+
+TOPIC_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", timestamp_type FROM topic_records
+"""
+
+RESUMED_ARCHIVE_SQL = "WITH " + EVENT_RECORDS_CTE + """,
+commits AS (SELECT "partition", max(committed_offset) AS c FROM committed_offsets
+            WHERE group_id = 'archive-writer' AND topic = 'forge.events.raw' GROUP BY ALL)
+SELECT e."partition", e."offset", e.event_time AS "timestamp", e.language, e.nation,
+       CAST(timezone('UTC', e.event_time) AS DATE) AS event_date
+FROM events e LEFT JOIN commits c ON c."partition" = e."partition"
+WHERE e.reason IS NULL AND e.topic = 'forge.events.raw' AND (c.c IS NULL OR e."offset" >= c.c)
+"""
+
+BACKFILLED_DATES_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT "partition", "offset", event_time AS "timestamp", language, nation,
+       CAST(timezone('UTC', event_time) AS DATE) AS event_date
+FROM events
+WHERE reason IS NULL AND CAST(timezone('UTC', event_time) AS DATE) BETWEEN DATE '2025-03-10' AND DATE '2025-03-12'
+"""
+
+UPSERTED_KEYED_SQL = "WITH " + KEYED_RECORDS_CTE + """
+SELECT event_id, ev_time AS "timestamp", language, nation FROM numbered WHERE version = versions
+"""
+
+RESUMED_KEYED_SQL = "WITH " + KEYED_RECORDS_CTE.replace(
+    "krecords AS (SELECT DISTINCT topic, \"partition\", \"offset\", key, value, \"timestamp\" FROM keyed_records),",
+    """kcommits AS (SELECT "partition", max(committed_offset) AS c FROM committed_offsets
+             WHERE group_id = 'keyed-writer' AND topic = 'forge.rows.keyed' GROUP BY ALL),
+krecords AS (SELECT DISTINCT r.topic, r."partition", r."offset", r.key, r.value, r."timestamp"
+             FROM keyed_records r LEFT JOIN kcommits k ON k."partition" = r."partition"
+             WHERE r.topic = 'forge.rows.keyed' AND (k.c IS NULL OR r."offset" >= k.c)),""") + """
+SELECT event_id, "timestamp", language, nation, written_at FROM merged
+"""
+
+NOTIFIED_MESSAGES_SQL = "WITH " + RECIPIENTS_CTE + """
+SELECT message_id, "partition", "offset", position, 'notifications@forge.example' AS sender, recipient,
+       'Event notification' AS subject, 'A new event occurred on an account you collaborate on.' AS body,
+       CASE WHEN deliverable THEN 'sent' ELSE 'failed' END AS status,
+       CASE WHEN NOT deliverable THEN 'invalid_address' END AS error
+FROM messages
+"""
+
+RESUMED_NOTIFICATIONS_SQL = "WITH " + RECIPIENTS_CTE.replace(
+    "records AS (\n  SELECT DISTINCT topic, \"partition\", \"offset\", key, value, \"timestamp\" FROM topic_records),",
+    """ncommits AS (SELECT "partition", max(committed_offset) AS c FROM committed_offsets
+             WHERE group_id = 'notifier' AND topic = 'forge.events.raw' GROUP BY ALL),
+records AS (
+  SELECT DISTINCT r.topic, r."partition", r."offset", r.key, r.value, r."timestamp"
+  FROM topic_records r LEFT JOIN ncommits n ON n."partition" = r."partition"
+  WHERE r.topic = 'forge.events.raw' AND (n.c IS NULL OR r."offset" >= n.c)),""") + """
+SELECT message_id, recipient, CASE WHEN deliverable THEN 'sent' ELSE 'failed' END AS status,
+       CASE WHEN NOT deliverable THEN 'invalid_address' END AS error
+FROM messages
+"""
+
+LANGUAGE_COUNTS_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT language, count(*) AS count FROM events WHERE reason IS NULL GROUP BY language
+"""
+
+MINUTE_LANGUAGE_COUNTS_SQL = "WITH " + EVENT_RECORDS_CTE + """
+SELECT time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, event_time) + INTERVAL 1 MINUTE AS window_end, language, count(*) AS events
+FROM events WHERE reason IS NULL GROUP BY ALL
+"""

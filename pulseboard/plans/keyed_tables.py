@@ -69,3 +69,85 @@ def top_languages_keyed(spark: SparkSession, data_dir: str, as_of=KEYED_AS_OF, w
 def top_nations_keyed(spark: SparkSession, data_dir: str, as_of=KEYED_AS_OF, window=180, k: int = 3) -> DataFrame:
     """Most active nations among the keyed table's current rows newer than the cutoff."""
     return R.ranking(_current_recent(spark, data_dir, as_of, window), "nation", k)
+
+
+# The same results in SQL, for DuckDB over the same tables.
+KEYED_RECORDS_CTE = r"""
+krecords AS (SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM keyed_records),
+ktexts AS (SELECT *, try(decode(value)) AS t FROM krecords),
+kdocs AS (
+  SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS j
+  FROM ktexts),
+kfields AS (
+  SELECT *,
+         CASE WHEN j IS NOT NULL THEN len(list_filter(json_keys(j), lambda k: k NOT IN ('event_id', 'timestamp', 'language', 'nation'))) END AS unknown,
+         CASE WHEN json_type(j, '$.event_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.event_id' AS BIGINT) END AS eid,
+         json_type(j, '$.timestamp') AS ts_type,
+         CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN j ->> '$.timestamp' END AS ts_text
+  FROM kdocs),
+ktimed AS (
+  SELECT *,
+         CASE WHEN regexp_matches(ts_text, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$')
+              THEN (try_strptime(substr(ts_text, 1, 19), '%Y-%m-%dT%H:%M:%S')
+                    + to_milliseconds(CAST(rpad(regexp_extract(ts_text, '\.(\d+)Z$', 1), 3, '0') AS INTEGER)))
+                   AT TIME ZONE 'UTC'
+         END AS instant
+  FROM kfields),
+conformed AS (
+  SELECT *,
+         CASE WHEN j IS NULL THEN 'bad_json' WHEN unknown > 0 THEN 'unknown_field' WHEN eid IS NULL THEN 'null_key'
+              WHEN ts_type IS NOT NULL AND ts_type <> 'NULL' AND instant IS NULL THEN 'bad_timestamp' END AS reason,
+         CASE WHEN json_type(j, '$.language') = 'VARCHAR' THEN j ->> '$.language' END AS lang,
+         CASE WHEN json_type(j, '$.nation') = 'VARCHAR' THEN j ->> '$.nation' END AS nat
+  FROM ktimed),
+kversions AS (
+  SELECT eid AS event_id, instant AS ev_time, lang AS language, nat AS nation, "partition", "offset", "timestamp" AS record_time,
+         min("partition") OVER (PARTITION BY eid) <> max("partition") OVER (PARTITION BY eid) AS multi
+  FROM conformed WHERE reason IS NULL),
+numbered AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY event_id ORDER BY CASE WHEN multi THEN epoch_us(record_time) END,
+                                                           CASE WHEN multi THEN "partition" END, "offset") AS version,
+         count(*) OVER (PARTITION BY event_id) AS versions
+  FROM kversions),
+merged AS (
+  SELECT event_id, ev_time AS "timestamp", language, nation, record_time AS written_at FROM numbered WHERE version = versions
+  UNION ALL
+  SELECT s.event_id, s."timestamp", s.language, s.nation, s.written_at FROM keyed_store s
+  WHERE NOT EXISTS (SELECT 1 FROM kversions v WHERE v.event_id = s.event_id))
+"""
+
+CONFORMED_KEYED_SQL = "WITH " + KEYED_RECORDS_CTE + """
+SELECT "partition", "offset", reason,
+       CASE WHEN reason IS NULL THEN eid END AS event_id, CASE WHEN reason IS NULL THEN instant END AS "timestamp",
+       CASE WHEN reason IS NULL THEN lang END AS language, CASE WHEN reason IS NULL THEN nat END AS nation
+FROM conformed
+"""
+
+KEYED_REJECTS_SQL = "WITH " + KEYED_RECORDS_CTE + """
+SELECT "partition", "offset", value, reason FROM conformed WHERE reason IS NOT NULL
+"""
+
+KEYED_VERSIONS_SQL = "WITH " + KEYED_RECORDS_CTE + """
+SELECT event_id, "partition", "offset", CAST(version AS INTEGER) AS version, CAST(versions AS INTEGER) AS versions,
+       version = versions AS is_current
+FROM numbered
+"""
+
+MERGED_KEYED_STORE_SQL = "WITH " + KEYED_RECORDS_CTE + """
+SELECT event_id, "timestamp", language, nation, written_at FROM merged
+"""
+
+KEYED_TOP_LANGUAGES_SQL = "WITH " + KEYED_RECORDS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, language ASC NULLS LAST) AS INTEGER) AS rank,
+       language, count(*) AS count
+FROM merged WHERE "timestamp" > TIMESTAMPTZ '2025-03-15 00:00:00+00' - INTERVAL 180 SECOND
+GROUP BY language QUALIFY rank <= 3
+"""
+
+KEYED_TOP_NATIONS_SQL = "WITH " + KEYED_RECORDS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, nation ASC NULLS LAST) AS INTEGER) AS rank,
+       nation, count(*) AS count
+FROM merged WHERE "timestamp" > TIMESTAMPTZ '2025-03-15 00:00:00+00' - INTERVAL 180 SECOND
+GROUP BY nation QUALIFY rank <= 3
+"""

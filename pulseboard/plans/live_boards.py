@@ -17,7 +17,8 @@ from pulseboard.operators import keyed as K
 from pulseboard.operators import parsing as P
 from pulseboard.operators import rankings as R
 from pulseboard.operators.intervals import pair_with_instants
-from pulseboard.plans.keyed_tables import distinct_versions, keyed_records, keyed_store
+from pulseboard.plans.keyed_tables import KEYED_RECORDS_CTE, distinct_versions, keyed_records, keyed_store
+from pulseboard.plans.topic_reports import EVENT_RECORDS_CTE
 from pulseboard.sources.tables import read_table, table_path
 from pulseboard.sources.topic import RECORD_KEY, distinct_records, read_records
 
@@ -88,3 +89,60 @@ def board_changes(spark: SparkSession, data_dir: str, window=180, k: int = 3) ->
     """Languages and nations entering or leaving the live top three between refreshes."""
     ticks = read_table(spark, data_dir, "board_ticks")
     return key_changes(live_leaderboards(spark, data_dir, window, k), ticks)
+
+
+# The same results in SQL, for DuckDB over the same tables.
+_RANKED_HITS = """
+keyed AS (SELECT tick_id, as_of, 'language' AS dimension, language AS key FROM hits
+          UNION ALL SELECT tick_id, as_of, 'nation', nation FROM hits),
+boards AS (
+  SELECT tick_id, as_of, dimension,
+         CAST(row_number() OVER (PARTITION BY tick_id, dimension ORDER BY count(*) DESC, key ASC NULLS LAST) AS INTEGER) AS rank,
+         key, count(*) AS count
+  FROM keyed GROUP BY tick_id, as_of, dimension, key QUALIFY rank <= 3)
+"""
+
+LIVE_BOARDS_SQL = "WITH " + EVENT_RECORDS_CTE + """,
+hits AS (
+  SELECT t.tick_id, t.as_of, e.language, e.nation
+  FROM board_ticks t JOIN events e
+    ON e.reason IS NULL AND e."timestamp" <= t.as_of AND e.event_time > t.as_of - INTERVAL 180 SECOND),
+""" + _RANKED_HITS + """
+SELECT tick_id, as_of, dimension, rank, key, count FROM boards
+"""
+
+LIVE_KEYED_BOARDS_SQL = "WITH " + KEYED_RECORDS_CTE + """,
+spans AS (
+  SELECT ev_time AS ts, language, nation, record_time AS valid_from,
+         min(record_time) OVER (PARTITION BY event_id
+                                ORDER BY CASE WHEN multi THEN epoch_us(record_time) END DESC,
+                                         CASE WHEN multi THEN "partition" END DESC, "offset" DESC
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS valid_to
+  FROM numbered
+  UNION ALL
+  SELECT s."timestamp", s.language, s.nation, NULL, (SELECT min(v.record_time) FROM kversions v WHERE v.event_id = s.event_id)
+  FROM keyed_store s),
+hits AS (
+  SELECT t.tick_id, t.as_of, s.language, s.nation
+  FROM board_ticks t JOIN spans s
+    ON (s.valid_from IS NULL OR s.valid_from <= t.as_of) AND (s.valid_to IS NULL OR t.as_of < s.valid_to)
+   AND s.ts > t.as_of - INTERVAL 180 SECOND),
+""" + _RANKED_HITS + """
+SELECT tick_id, as_of, dimension, rank, key, count FROM boards
+"""
+
+BOARD_CHANGES_SQL = "WITH " + EVENT_RECORDS_CTE + """,
+hits AS (
+  SELECT t.tick_id, t.as_of, e.language, e.nation
+  FROM board_ticks t JOIN events e
+    ON e.reason IS NULL AND e."timestamp" <= t.as_of AND e.event_time > t.as_of - INTERVAL 180 SECOND),
+""" + _RANKED_HITS + """,
+steps AS (SELECT tick_id, lag(tick_id) OVER (ORDER BY tick_id) AS prev_id FROM board_ticks),
+now AS (SELECT b.tick_id, b.dimension, b.key FROM boards b JOIN steps s ON s.tick_id = b.tick_id WHERE s.prev_id IS NOT NULL),
+before AS (SELECT s.tick_id, b.dimension, b.key FROM boards b JOIN steps s ON s.prev_id = b.tick_id)
+SELECT n.tick_id, n.dimension, n.key, 'entered' AS change FROM now n
+WHERE NOT EXISTS (SELECT 1 FROM before o WHERE o.tick_id = n.tick_id AND o.dimension = n.dimension AND o.key IS NOT DISTINCT FROM n.key)
+UNION ALL
+SELECT o.tick_id, o.dimension, o.key, 'left' FROM before o
+WHERE NOT EXISTS (SELECT 1 FROM now n WHERE n.tick_id = o.tick_id AND n.dimension = o.dimension AND n.key IS NOT DISTINCT FROM o.key)
+"""

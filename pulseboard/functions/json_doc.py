@@ -15,15 +15,25 @@ from pyspark.sql import functions as F
 INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def strict_object(text: Column) -> Column:
-    """A variant holding the JSON object in ``text``; null unless the text is
-    exactly one strict (RFC 8259) JSON object, surrounding white space allowed."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+def wrapped_json(text: Column) -> Column:
+    """``text`` parsed as the only element of a JSON array (null if not valid)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def object_of(wrapped: Column, text: Column) -> Column:
+    """The object inside ``wrapped_json(text)``; null unless the text is exactly
+    one strict (RFC 8259) JSON object, surrounding white space allowed."""
     single = wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
     starts_as_object = text.rlike(r"^[ \t\n\r]*\{")
     return F.when(starts_as_object & single, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def strict_object(text: Column) -> Column:
+    """``object_of(wrapped_json(text), text)`` as one expression.  Jobs compute
+    ``wrapped_json`` in a projection of its own so the parse runs once."""
+    return object_of(wrapped_json(text), text)
+
+
 def _path(name: str) -> str:
     return "$" + "".join(f'["{part}"]' for part in name.split("."))
 

@@ -51,7 +51,7 @@ def start_relay(records: DataFrame, checkpoint: str, target_path: str | None = N
                 dedupe_within: str | None = None) -> StreamingQuery:
     """Copy every record, unchecked, to a target topic (Kafka) or folder.  The
     file sink commits each batch once through its own log."""
-    rows = relayed(dedupe(records, dedupe_within))
+    rows = relayed(dedupe(observe_batches(records), dedupe_within))
     if target_topic:
         writer = (rows.select("key", "value").writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", kafka_servers).option("topic", target_topic))
@@ -69,7 +69,7 @@ def audit_rows(records: DataFrame) -> DataFrame:
 def start_audit_log(records: DataFrame, audit_path: str, checkpoint: str, available_now: bool = True,
                     processing_time: str | None = None, dedupe_within: str | None = None) -> StreamingQuery:
     """Append an audit row for every ingested record, valid or not."""
-    rows = audit_rows(dedupe(records, dedupe_within))
+    rows = audit_rows(dedupe(observe_batches(records), dedupe_within))
     writer = rows.writeStream.format("parquet").option("path", audit_path).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time)
 
@@ -96,7 +96,7 @@ def start_archive_ingest(records: DataFrame, archive_path: str, quarantine_path:
                          dedupe_within: str | None = None) -> StreamingQuery:
     """Archive the event topic: accepted events appended by event date, refused
     records quarantined, progress in the checkpoint."""
-    rows = dedupe(records, dedupe_within)
+    rows = dedupe(observe_batches(records), dedupe_within)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: archive_batch(df, bid, archive_path, quarantine_path)))
     return _start(writer, available_now, processing_time)
@@ -123,7 +123,7 @@ def start_keyed_upsert(records: DataFrame, versions_path: str, quarantine_path:
                        dedupe_within: str | None = None) -> StreamingQuery:
     """Upsert keyed rows by event_id: versions are appended and the current
     table is their latest per id (``read_keyed_table``)."""
-    rows = dedupe(records, dedupe_within)
+    rows = dedupe(observe_batches(records), dedupe_within)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: keyed_batch(df, bid, versions_path, quarantine_path)))
     return _start(writer, available_now, processing_time)
@@ -159,7 +159,7 @@ def start_notifier(records: DataFrame, log_path: str, checkpoint: str,
                    available_now: bool = True, processing_time: str | None = "2 seconds",
                    dedupe_within: str | None = None) -> StreamingQuery:
     """Notify every listed collaborator of each record and log each outcome."""
-    rows = messages(dedupe(records, dedupe_within), sender, subject, body)
+    rows = messages(dedupe(observe_batches(records), dedupe_within), sender, subject, body)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: notify_batch(df, bid, log_path, transport_factory)))
     return _start(writer, available_now, processing_time)
@@ -189,3 +189,51 @@ def latest_counts(spark, changelog_path: str, keys: list[str]) -> DataFrame:
     log = spark.read.parquet(changelog_path)
     latest = log.groupBy(*keys).agg(F.max_by(F.col("count"), F.col("ingest_batch")).alias("count"))
     return latest
+
+
+BATCH_STATS = "batch_stats"
+
+
+def observe_batches(records: DataFrame, name: str = BATCH_STATS) -> DataFrame:
+    """Count each micro-batch's records and the topic partitions they came
+    from, as observed metrics of the query (no extra job)."""
+    return records.observe(name, F.count(F.lit(1)).alias("records"),
+                           F.size(F.collect_set("partition")).alias("partitions"))
+
+
+def batch_stats(query: StreamingQuery, name: str = BATCH_STATS) -> list[dict]:
+    """``batch_id, records, partitions`` of the query's recent micro-batches."""
+    out = []
+    for progress in query.recentProgress:
+        metrics = (progress.get("observedMetrics") or {}).get(name)
+        if metrics is not None:
+            out.append({"batch_id": progress["batchId"], "records": metrics["records"],
+                        "partitions": metrics["partitions"]})
+    return out
+
+
+def start_live_boards(spark, read_store: Callable[[], DataFrame], board_path: str, checkpoint: str,
+                      window=180, k: int = 3, refresh: str = "15 minutes",
+                      clock: Callable[[], object] | None = None, ts_col: str = "timestamp",
+                      date_col: str | None = "event_date") -> StreamingQuery:
+    """Refresh both boards on a clock, reading the store afresh each time.
+
+    A rate source drives the refreshes, so boards keep being published (and age
+    and empty out) when no new events arrive; the query keeps no state.  Each
+    refresh is written to its own batch folder of the board table."""
+    from datetime import datetime, timezone
+
+    from pulseboard.operators import rankings as R
+    now = clock or (lambda: datetime.now(timezone.utc))
+
+    def publish(_ticks: DataFrame, batch_id: int) -> None:
+        as_of = R.to_instant(now())
+        events = R.recent(read_store(), as_of, window, ts_col=ts_col, date_col=date_col)
+        boards = R.boards(events, k).select(
+            F.lit(batch_id).cast("long").alias("tick_id"), F.lit(as_of).alias("as_of"), "dimension", "rank", "key",
+            "count", R.board_json(F.col("key"), F.col("count")).alias("board_json"))
+        write_batch(boards, board_path, batch_id)
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return (ticks.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(processingTime=refresh).foreachBatch(publish).start())

@@ -158,3 +158,43 @@ def test_resume_from_commits(spark, data_dir):
         p, o, _ = map(int, mid.split("-"))
         return p not in npos or o >= npos[p]
     assert sorted(tuple(r) for r in log) == sorted(tuple(r) for r in full if consumed(r.message_id))
+
+
+def test_batch_stats_count_records_and_partitions(spark, data_dir, scratch_dir):
+    import os
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    pieces = split_topic(data_dir, src, parts=2)
+    for piece in pieces:
+        land(piece)
+    stream = read_records_stream(spark, src, "part-*.parquet", max_files_per_trigger=1)
+    q = J.start_audit_log(stream, f"{scratch_dir}/audit", f"{scratch_dir}/ck")
+    q.awaitTermination()
+    stats = J.batch_stats(q)
+    assert [s["records"] for s in stats] == [p[0].num_rows for p in pieces]
+    assert all(1 <= s["partitions"] <= 8 for s in stats)
+
+
+def test_live_boards_age_and_empty_without_input(spark, scratch_dir):
+    # Made-up archive rows and a clock that jumps past them.
+    from datetime import datetime, timedelta, timezone
+    t0 = datetime(2025, 3, 1, 12, 0, tzinfo=timezone.utc)
+    rows = [("a", t0, "Go", "Italy"), ("b", t0 + timedelta(seconds=30), "Go", "Peru"), ("c", t0, None, "Italy")]
+    spark.createDataFrame(rows, "doc_id string, timestamp timestamp, language string, nation string") \
+        .withColumn("payload", F.lit("{}")).withColumn("event_date", F.to_date("timestamp")) \
+        .write.parquet(f"{scratch_dir}/archive")
+    instants = iter([t0 + timedelta(seconds=60), t0 + timedelta(seconds=200), t0 + timedelta(hours=1)] +
+                    [t0 + timedelta(days=1)] * 100)
+    q = J.start_live_boards(spark, lambda: spark.read.parquet(f"{scratch_dir}/archive"), f"{scratch_dir}/boards",
+                            f"{scratch_dir}/ck", refresh="1 second", clock=lambda: next(instants))
+    import time
+    deadline = time.time() + 120
+    while len(q.recentProgress) < 4 and time.time() < deadline:
+        time.sleep(1)
+    q.stop()
+    boards = spark.read.parquet(f"{scratch_dir}/boards")
+    first = {(r.dimension, r.key): r["count"] for r in boards.where("tick_id = 0").collect()}
+    assert first == {("language", "Go"): 2, ("language", None): 1, ("nation", "Italy"): 2, ("nation", "Peru"): 1}
+    second = {(r.dimension, r.key): r["count"] for r in boards.where("tick_id = 1").collect()}
+    assert second == {("language", "Go"): 1, ("nation", "Peru"): 1}
+    assert boards.where("tick_id >= 2").count() == 0

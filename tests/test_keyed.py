@@ -84,3 +84,40 @@ def test_whole_row_replaced(spark, scratch_dir):
     reasons = sorted(r.reason for r in KT.keyed_rejects(spark, scratch_dir).collect())
     assert reasons == ["null_key", "unknown_field"]
     assert KT.keyed_rejects(spark, scratch_dir).where(F.col("reason") == "unknown_field").count() == 1
+
+
+def test_hot_id_numbered_piecewise(spark, data_dir):
+    from pulseboard.operators import keyed as K
+    versions = KT.distinct_versions(KT.keyed_records(spark, data_dir))
+    plain = {(r.partition, r.offset): tuple(r) for r in K.number_versions(versions).collect()}
+    split = {(r.partition, r.offset): tuple(r) for r in K.number_versions(versions, hot_group_rows=1).collect()}
+    assert split == plain
+    spans = sorted((tuple(r) for r in K.version_intervals(versions).collect()), key=repr)
+    split_spans = sorted((tuple(r) for r in K.version_intervals(versions, hot_group_rows=1).collect()), key=repr)
+    assert split_spans == spans
+
+
+def test_one_id_holding_most_versions(spark):
+    # Made-up versions: one id written 3,000 times across the range pieces.
+    from datetime import datetime, timedelta
+    from pulseboard.operators import keyed as K
+    t0 = datetime(2025, 3, 1)
+    rows = [(1, t0, "Go", "Peru", 0, o, t0 + timedelta(seconds=(o * 7919) % 5000)) for o in range(3000)]
+    rows += [(2, t0, "C", None, 1, o, t0) for o in range(3)]
+    df = spark.createDataFrame(rows, "event_id bigint, timestamp timestamp, language string, nation string, "
+                                     "partition int, offset bigint, record_time timestamp")
+    numbered = {(r.event_id, r.offset): r.version for r in K.number_versions(df, hot_group_rows=10).collect()}
+    assert all(numbered[(1, o)] == o + 1 for o in range(3000))
+    spans = K.version_intervals(df, hot_group_rows=10).collect()
+    times = {o: t0 + timedelta(seconds=(o * 7919) % 5000) for o in range(3000)}
+    want = {}
+    for o in range(3000):
+        later = [times[x] for x in range(o + 1, 3000)]
+        end = min(later) if later else None
+        if end is None or times[o] < end:
+            want[times[o], end] = want.get((times[o], end), 0) + 1
+    got = {}
+    for r in spans:
+        if r.nation == "Peru":
+            got[r.valid_from, r.valid_to] = got.get((r.valid_from, r.valid_to), 0) + 1
+    assert got == want

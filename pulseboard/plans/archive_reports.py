@@ -121,7 +121,7 @@ DAILY_LANGUAGE_COUNTS_SQL = ("SELECT event_date, language, count(*) AS events FR
                              "GROUP BY event_date, language")
 DAILY_NATION_COUNTS_SQL = "SELECT event_date, nation, count(*) AS events FROM event_archive GROUP BY event_date, nation"
 HOURLY_EVENT_COUNTS_SQL = """
-SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS events,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', "timestamp"))) AS hour, count(*) AS events,
        count(*) FILTER (WHERE language IS NULL) AS null_language,
        count(*) FILTER (WHERE nation IS NULL) AS null_nation
 FROM event_archive GROUP BY 1

@@ -184,7 +184,7 @@ SELECT "partition", "offset", key, value, reason FROM events WHERE reason IS NOT
 """
 
 HOURLY_REJECTS_SQL = "WITH " + EVENT_RECORDS_CTE + """
-SELECT date_trunc('hour', "timestamp") AS hour, reason, count(*) AS rejects
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', "timestamp"))) AS hour, reason, count(*) AS rejects
 FROM events WHERE reason IS NOT NULL GROUP BY 1, 2
 """
 

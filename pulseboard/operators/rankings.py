@@ -118,3 +118,31 @@ def sliding_boards(events: DataFrame, length, slide, k: int, dimensions=DIMENSIO
         F.timestamp_micros(F.col("_end_us") - F.lit(length_us)).alias("window_start"),
         F.timestamp_micros(F.col("_end_us")).alias("window_end"),
         "dimension", "rank", "key", F.col("count").cast("long").alias("count"))
+
+
+def sliding_boards_stream(events: DataFrame, length, slide, k: int, watermark: str,
+                          dimensions=DIMENSIONS, ts_col: str = "timestamp") -> DataFrame:
+    """Sliding-window rankings on a stream, emitted once each window closes.
+
+    Windows are the same as ``sliding_boards`` (``E - length < ts <= E``): event
+    time is moved back by one microsecond so Spark's ``[start, end)`` windows
+    hold exactly those rows.  Counts per window and key are a first stateful
+    aggregation; the top k per window and dimension is a chained one, which
+    keeps the window's (key, count) pairs sorted and cut to k -- bounded by the
+    number of distinct keys in a window, not by events.  Rows later than the
+    watermark are dropped, and windows are emitted only once closed.
+    """
+    shifted = events.select((F.col(ts_col) - F.expr("INTERVAL 1 MICROSECOND")).alias("_t"), *dimensions)
+    keyed = dimension_keys(shifted, dimensions, keep=["_t"])
+    length_s, slide_s = int(to_seconds(length)), int(to_seconds(slide))
+    counts = (keyed.withWatermark("_t", watermark)
+              .groupBy(F.window("_t", f"{length_s} seconds", f"{slide_s} seconds").alias("window"), "dimension", "key")
+              .agg(F.count(F.lit(1)).alias("count")))
+    entry = F.struct((-F.col("count")).alias("neg_count"), F.col("key").isNull().alias("null_key"),
+                     F.col("key").alias("key"), F.col("count").alias("count"))
+    tops = counts.groupBy("window", "dimension").agg(
+        F.slice(F.sort_array(F.collect_list(entry)), 1, k).alias("_top"))
+    return tops.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                       "dimension", F.posexplode("_top").alias("_pos", "_e")).select(
+        "window_start", "window_end", "dimension", (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("_e.key").alias("key"), F.col("_e.count").alias("count"))

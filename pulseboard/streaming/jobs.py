@@ -237,3 +237,15 @@ def start_live_boards(spark, read_store: Callable[[], DataFrame], board_path: st
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     return (ticks.writeStream.option("checkpointLocation", checkpoint)
             .trigger(processingTime=refresh).foreachBatch(publish).start())
+
+
+def start_sliding_boards(events: DataFrame, board_path: str, checkpoint: str, length=180, slide=60, k: int = 3,
+                         watermark: str = "1 minute", ts_col: str = "timestamp", available_now: bool = True,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Append the rankings of each closed sliding window of an event stream
+    (archive rows or accepted events with ``ts_col``, ``language``, ``nation``)."""
+    from pulseboard.operators.rankings import sliding_boards_stream
+    boards = sliding_boards_stream(events, length, slide, k, watermark, ts_col=ts_col)
+    writer = (boards.writeStream.outputMode("append").format("parquet").option("path", board_path)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, available_now, processing_time)

@@ -170,3 +170,39 @@ RECENT_EVENTS_SQL = """
 SELECT doc_id, "timestamp", language, nation FROM event_archive
 WHERE "timestamp" > TIMESTAMPTZ '2025-03-01 00:00:00+00' - INTERVAL 180 SECOND
 """
+
+
+def daily_language_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's share of a day's archived events next to its share the
+    calendar day before, to spot rising and fading languages.
+
+    ``prev_share`` is 0 when the language had no events the day before and null
+    when the archive has no events that day; ``change`` is ``share - prev_share``.
+    Everything is computed on per-day aggregates, joined to themselves shifted
+    by one day."""
+    counts = R.count_by(read_archive(spark, data_dir).select("event_date", "language"),
+                        ["event_date", "language"], "events")
+    days = counts.groupBy("event_date").agg(F.sum("events").alias("day_events"))
+    today = counts.join(days, "event_date")
+    before = today.select(F.date_add("event_date", 1).alias("_next_date"), F.col("language").alias("_lang"),
+                          (F.col("events") / F.col("day_events")).alias("_prev"))
+    prev_days = days.select(F.date_add("event_date", 1).alias("event_date"), F.lit(True).alias("_had_day"))
+    same = (F.col("event_date") == F.col("_next_date")) & F.col("language").eqNullSafe(F.col("_lang"))
+    joined = today.join(before, same, "left").join(prev_days, "event_date", "left")
+    share = F.col("events") / F.col("day_events")
+    prev = F.when(F.col("_had_day"), F.coalesce(F.col("_prev"), F.lit(0.0)))
+    return joined.select("event_date", "language", "events", "day_events", share.alias("share"),
+                         prev.alias("prev_share"), (share - prev).alias("change"))
+
+
+DAILY_LANGUAGE_MOMENTUM_SQL = """
+WITH counts AS (SELECT event_date, language, count(*) AS events FROM event_archive GROUP BY ALL),
+days AS (SELECT event_date, sum(events) AS day_events FROM counts GROUP BY ALL),
+today AS (SELECT c.*, d.day_events, c.events / d.day_events AS share FROM counts c JOIN days d USING (event_date))
+SELECT t.event_date, t.language, t.events, t.day_events, t.share,
+       CASE WHEN d.event_date IS NOT NULL THEN coalesce(p.share, 0.0) END AS prev_share,
+       t.share - CASE WHEN d.event_date IS NOT NULL THEN coalesce(p.share, 0.0) END AS change
+FROM today t
+LEFT JOIN today p ON p.event_date = t.event_date - INTERVAL 1 DAY AND p.language IS NOT DISTINCT FROM t.language
+LEFT JOIN days d ON d.event_date = t.event_date - INTERVAL 1 DAY
+"""

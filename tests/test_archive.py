@@ -17,7 +17,7 @@ CASES = [
     (RP.event_type_counts, RP.EVENT_TYPE_COUNTS_SQL), (RP.daily_language_share, RP.DAILY_LANGUAGE_SHARE_SQL),
     (RP.null_dimension_rates, RP.NULL_DIMENSION_RATES_SQL), (RP.payload_fields, RP.PAYLOAD_FIELDS_SQL),
     (RP.top_accounts, RP.TOP_ACCOUNTS_SQL), (RP.scan_archive_range, RP.SCAN_ARCHIVE_RANGE_SQL),
-    (RP.recent_events, RP.RECENT_EVENTS_SQL),
+    (RP.recent_events, RP.RECENT_EVENTS_SQL), (RP.daily_language_momentum, RP.DAILY_LANGUAGE_MOMENTUM_SQL),
 ]
 
 

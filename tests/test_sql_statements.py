@@ -35,6 +35,7 @@ CASES = [
     (JB.ingest_keyed_resume, JB.RESUMED_KEYED_SQL), (JB.notify_collaborators, JB.NOTIFIED_MESSAGES_SQL),
     (JB.notify_resume, JB.RESUMED_NOTIFICATIONS_SQL), (JB.stream_language_counts, JB.LANGUAGE_COUNTS_SQL),
     (JB.stream_tumbling_counts, JB.MINUTE_LANGUAGE_COUNTS_SQL),
+    (NT.recipient_domains, NT.RECIPIENT_DOMAINS_SQL),
 ]
 
 

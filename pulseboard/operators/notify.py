@@ -10,9 +10,11 @@ A failure is recorded for that one message and never stops the others.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ INVALID_ADDRESS = "invalid_address"
 SENT = "sent"
 FAILED = "failed"
 
+# Ship this module's code with the delivery tasks, so Python workers need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DELIVERY_LOG_SCHEMA = ("message_id string, partition int, offset bigint, position int, sender string, "
                        "recipient string, subject string, body string, status string, error string")
 

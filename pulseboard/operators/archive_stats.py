@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.json_doc import array_size_member, integer_member, string_member
 from pulseboard.functions.text_normal import normal_form
+from pulseboard.operators.parsing import settle
 
 
 def payload_fields(archive: DataFrame, keep: list[str]) -> DataFrame:
@@ -16,11 +17,10 @@ def payload_fields(archive: DataFrame, keep: list[str]) -> DataFrame:
     ``mails_group`` array).  Fields missing or of another JSON type are null."""
     docs = archive.select(*keep, F.try_parse_json("payload").alias("_doc"))
     doc = F.col("_doc")
-    return docs.select(*keep,
-                       string_member(doc, "type").alias("event_type"),
-                       integer_member(doc, "actor.id").alias("actor_id"),
-                       string_member(doc, "repo.name").alias("repo_name"),
-                       array_size_member(doc, "mails_group").alias("recipient_count"))
+    return settle(docs, keep, [string_member(doc, "type").alias("event_type"),
+                               integer_member(doc, "actor.id").alias("actor_id"),
+                               string_member(doc, "repo.name").alias("repo_name"),
+                               array_size_member(doc, "mails_group").alias("recipient_count")])
 
 
 def spelling_variants(rows: DataFrame, dimensions=("language", "nation")) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.envelope import value_text
 from pulseboard.functions.recipients import recipients_json, recipients_text, valid_address
+from pulseboard.operators.parsing import settle
 
 DEFAULT_SENDER = "notifications@forge.example"
 DEFAULT_SUBJECT = "Event notification"
@@ -38,14 +39,16 @@ DELIVERY_LOG_SCHEMA = ("message_id string, partition int, offset bigint, positio
 
 
 def with_recipients(records: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns and ``recipients`` (JSON mode; null when no list is found)."""
-    return records.select(*keep, recipients_json(value_text("value")).alias("recipients"))
+    """``keep`` columns and ``recipients`` (JSON mode; null when no list is found).
+    The list leaves through a generator, so later filters on it cannot copy the
+    extraction below themselves (see ``parsing.settle``)."""
+    return settle(records, keep, [recipients_json(value_text("value")).alias("recipients")])
 
 
 def with_text_recipients(records: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns, ``recipients`` and ``rejected`` of the plain-text cut,
     for records where the cut applies."""
-    cut = records.select(*keep, recipients_text(value_text("value")).alias("_cut"))
+    cut = settle(records, keep, [recipients_text(value_text("value")).alias("_cut")])
     return cut.where(F.col("_cut").isNotNull()).select(*keep, "_cut.recipients", "_cut.rejected")
 
 

@@ -58,3 +58,10 @@ def test_parse_runs_once_per_record(spark, small_dir):
 def test_live_boards_broadcast_the_schedule(spark, small_dir):
     plan = plan_of(LB.live_leaderboards(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_recipient_extraction_stays_above_the_spread(spark, small_dir):
+    # The list filter must not be copied below the repartition into the scan.
+    plan = plan_of(NT.recipients_per_account(spark, small_dir))
+    scan_side = plan.split("RoundRobinPartitioning")[-1]
+    assert "regexp_extract" not in scan_side

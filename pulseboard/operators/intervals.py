@@ -7,8 +7,9 @@ bucket its interval overlaps, an instant falls in exactly one bucket, and the
 equi-join on the bucket is followed by the exact range test.  The bucket is a
 few schedule steps wide, so each row meets only a handful of instants.
 
-The schedule (one row per refresh) is broadcast when its row count is under a
-checked bound; beyond it the join shuffles both sides on the bucket.
+The schedule (one row per refresh) is broadcast when its row count, read in the
+same action as its time span, is under a bound; beyond it the join shuffles
+both sides on the bucket.
 """
 
 from __future__ import annotations
@@ -19,13 +20,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows (checked
-    by counting at most ``max_rows + 1`` of them), else unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def pair_with_instants(rows: DataFrame, instants: DataFrame, start_col: str, end_col: str,
                        at_col: str = "as_of", steps_per_bucket: int = 4,
                        broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -49,6 +43,8 @@ def pair_with_instants(rows: DataFrame, instants: DataFrame, start_col: str, end
         F.floor((F.col("_e") - 1 - lo) / bucket_us).cast("long"))))
     marks = instants.withColumn("_at", F.unix_micros(at_col)).withColumn(
         "_bucket", F.floor((F.col("_at") - lo) / bucket_us).cast("long"))
-    marks = bounded_broadcast(marks, broadcast_rows)
+    if n <= broadcast_rows:
+        # The schedule's row count was just read: it is small enough to broadcast.
+        marks = F.broadcast(marks)
     paired = cut.join(marks, "_bucket").where((F.col("_at") >= F.col("_s")) & (F.col("_at") < F.col("_e")))
     return paired.drop("_bucket", "_s", "_e", "_at")

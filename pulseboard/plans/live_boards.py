@@ -8,8 +8,6 @@ computed in one job by pairing intervals with the refresh schedule."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -1,13 +1,11 @@
 """Streaming jobs: stream equals batch, and a restart from the checkpoint
 neither loses nor repeats records."""
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from conftest import normalize, rows_of
+from conftest import rows_of
 from pyspark.sql import functions as F
 
 from pulseboard.operators import notify as N
-from pulseboard.plans import archive_reports as RP
 from pulseboard.plans import jobs as JB
 from pulseboard.plans import keyed_tables as KT
 from pulseboard.plans import notifications as NT

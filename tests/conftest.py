@@ -1,3 +1,6 @@
+"""Shared fixtures: one local session, the scale folders from TEST_DATA_DIR, and
+helpers to compare job output with SQL run by DuckDB over the same tables."""
+
 import os
 import sys
 import tempfile

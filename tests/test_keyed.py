@@ -121,3 +121,27 @@ def test_one_id_holding_most_versions(spark):
         if r.nation == "Peru":
             got[r.valid_from, r.valid_to] = got.get((r.valid_from, r.valid_to), 0) + 1
     assert got == want
+
+
+def test_versions_across_partitions_follow_record_time(spark, scratch_dir):
+    # Made-up keyed records: id 5 is written in two partitions, so its versions
+    # are ordered by record time, then partition, then offset; id 6 stays in one
+    # partition, where the greatest offset wins even with an older record time.
+    import json
+    from pulseboard.operators import keyed as K
+    t0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    recs = [(0, 10, 5, "A", 30), (1, 2, 5, "B", 40), (1, 3, 5, "C", 20), (0, 11, 6, "D", 50), (0, 12, 6, "E", 10)]
+    rows = [("forge.rows.keyed", p, o, None,
+             json.dumps({"event_id": e, "timestamp": "2025-03-01T00:00:00Z", "language": lang}).encode(),
+             t0 + timedelta(seconds=s), 0) for p, o, e, lang, s in recs]
+    spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary, "
+                                "timestamp timestamp, timestamp_type int").write.parquet(f"{scratch_dir}/keyed_records.parquet")
+    versions = KT.distinct_versions(KT.keyed_records(spark, scratch_dir))
+    current = {r.event_id: r.language for r in K.resolve_latest(versions).collect()}
+    assert current == {5: "B", 6: "E"}
+    numbered = {(r.partition, r.offset): r.version for r in K.number_versions(versions).collect()}
+    assert numbered == {(1, 3): 1, (0, 10): 2, (1, 2): 3, (0, 11): 1, (0, 12): 2}
+    for hot in (1_000_000, 1):
+        spans = {(r.language, r.valid_from, r.valid_to) for r in K.version_intervals(versions, hot_group_rows=hot).collect()}
+        at = lambda s: (t0 + timedelta(seconds=s)).replace(tzinfo=None)
+        assert spans == {("C", at(20), at(30)), ("A", at(30), at(40)), ("B", at(40), None), ("E", at(10), None)}

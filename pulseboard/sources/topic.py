@@ -40,8 +40,12 @@ def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFra
     Inputs with enough splits are left as they are, so nothing is shuffled."""
     records = spark.read.schema(RECORD_SCHEMA).parquet(path)
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if records.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = records.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access (Spark Connect) read as is
+            return records
+        if splits < cores:
             records = records.repartition(2 * cores)
     return records
 

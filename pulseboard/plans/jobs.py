@@ -5,6 +5,7 @@ root and returns what it wrote."""
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pulseboard.session import new_run_dir
 from pulseboard.sources.archive import read_archive, scan_dates
 from pulseboard.sources.sinks import append_table, publish_boards, replace_partitions, write_batch
 from pulseboard.sources.tables import read_table, table_path
-from pulseboard.sources.topic import (RECORD_KEY, advance_commits, distinct_records, from_commits,
+from pulseboard.sources.topic import (RECORD_COLUMNS, RECORD_KEY, advance_commits, distinct_records, from_commits,
                                       read_records, read_records_stream)
 from pulseboard.streaming import jobs as J
 
@@ -43,24 +44,23 @@ def read_topic(spark: SparkSession, data_dir: str, starting_offsets: str = "earl
     """Subscribe to the event topic and return its distinct records unchanged.
 
     ``starting_offsets`` is ``earliest``, ``latest`` (nothing already landed) or
-    a JSON object ``{"<partition>": <first offset>}``."""
+    a JSON object ``{"<partition>": <first offset>}``; partitions it does not
+    name are read from their earliest offset."""
     run = new_run_dir(spark, "read_topic")
     stream = _event_stream(spark, data_dir)
     if starting_offsets == "latest":
         stream = stream.where(F.lit(False))
     elif starting_offsets != "earliest":
-        import json
-        starts = json.loads(starting_offsets)
-        cond = F.lit(False)
+        starts = {int(p): int(o) for p, o in json.loads(starting_offsets).items()}
+        named = F.col("partition").isin(*starts)
+        from_start = F.lit(False)
         for part, first in starts.items():
-            cond = cond | ((F.col("partition") == int(part)) & (F.col("offset") >= int(first)))
-        stream = stream.where(cond)
+            from_start = from_start | ((F.col("partition") == part) & (F.col("offset") >= first))
+        stream = stream.where(~named | from_start)
     q = (J.dedupe(stream).writeStream.format("parquet").option("path", f"{run}/records")
          .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/records").select(*[F.col(c) for c in
-                                                         ["topic", "partition", "offset", "key", "value",
-                                                          "timestamp", "timestamp_type"]])
+    return spark.read.parquet(f"{run}/records").select(*RECORD_COLUMNS)
 
 
 def relay_topic(spark: SparkSession, data_dir: str) -> DataFrame:

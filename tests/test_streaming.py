@@ -196,3 +196,13 @@ def test_live_boards_age_and_empty_without_input(spark, scratch_dir):
     second = {(r.dimension, r.key): r["count"] for r in boards.where("tick_id = 1").collect()}
     assert second == {("language", "Go"): 1, ("nation", "Peru"): 1}
     assert boards.where("tick_id >= 2").count() == 0
+
+
+def test_read_topic_from_chosen_offsets(spark, data_dir):
+    everything = JB.read_topic(spark, data_dir)
+    assert everything.columns == ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
+    assert JB.read_topic(spark, data_dir, "latest").count() == 0
+    later = JB.read_topic(spark, data_dir, '{"0": 100, "1": 5}')
+    want = everything.where("(partition = 0 AND offset >= 100) OR (partition = 1 AND offset >= 5) "
+                            "OR partition NOT IN (0, 1)")
+    assert rows_of(later) == rows_of(want)

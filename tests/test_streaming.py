@@ -206,3 +206,32 @@ def test_read_topic_from_chosen_offsets(spark, data_dir):
     want = everything.where("(partition = 0 AND offset >= 100) OR (partition = 1 AND offset >= 5) "
                             "OR partition NOT IN (0, 1)")
     assert rows_of(later) == rows_of(want)
+
+
+def test_ingest_runs_continuously_while_files_land(spark, data_dir, scratch_dir):
+    import os
+    import time
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    pieces = split_topic(data_dir, src, parts=2)
+    land(pieces[0])
+    stream = read_records_stream(spark, src, "part-*.parquet")
+    q = J.start_archive_ingest(stream, f"{scratch_dir}/archive", f"{scratch_dir}/quarantine", f"{scratch_dir}/ck",
+                               available_now=False, processing_time="1 second")
+    try:
+        def wait_for(batches):
+            deadline = time.time() + 180
+            while time.time() < deadline:
+                done = {p["batchId"] for p in q.recentProgress if p["numInputRows"] > 0}
+                if len(done) >= batches:
+                    return
+                time.sleep(1)
+            raise AssertionError("the query made no progress")
+        wait_for(1)
+        land(pieces[1])
+        wait_for(2)
+    finally:
+        q.stop()
+    archive = spark.read.parquet(f"{scratch_dir}/archive")
+    accepted = T.parse_events(spark, data_dir).where("accepted").select("partition", "offset")
+    assert rows_of(archive.select("partition", "offset")) == rows_of(accepted)

@@ -43,10 +43,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--param", action="append", default=[])
     parser.add_argument("--master")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     job = find_job(args.job)
-    spark = build_session(f"pulseboard-{args.job}", master=args.master)
+    spark = build_session(f"pulseboard-{args.job}", master=args.master,
+                          conf={"spark.ui.enabled": "true" if args.ui else "false"})
     result = job(spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -235,3 +235,23 @@ def test_ingest_runs_continuously_while_files_land(spark, data_dir, scratch_dir)
     archive = spark.read.parquet(f"{scratch_dir}/archive")
     accepted = T.parse_events(spark, data_dir).where("accepted").select("partition", "offset")
     assert rows_of(archive.select("partition", "offset")) == rows_of(accepted)
+
+
+def test_keyed_upsert_and_notifier_restart(spark, data_dir, scratch_dir):
+    import os
+    for table in ("keyed_records", "topic_records"):
+        os.makedirs(f"{scratch_dir}/{table}")
+    keyed_pieces = split_topic(data_dir, f"{scratch_dir}/keyed_records", table="keyed_records")
+    event_pieces = split_topic(data_dir, f"{scratch_dir}/topic_records")
+    for i in range(3):
+        land(keyed_pieces[i])
+        land(event_pieces[i])
+        J.start_keyed_upsert(read_records_stream(spark, f"{scratch_dir}/keyed_records", "part-*.parquet"),
+                             f"{scratch_dir}/versions", f"{scratch_dir}/kq", f"{scratch_dir}/kck").awaitTermination()
+        J.start_notifier(read_records_stream(spark, f"{scratch_dir}/topic_records", "part-*.parquet"),
+                         f"{scratch_dir}/log", f"{scratch_dir}/nck").awaitTermination()
+    current = J.read_keyed_table(spark, f"{scratch_dir}/versions").select(*KT.K.ROW_COLUMNS)
+    assert rows_of(current) == rows_of(JB.ingest_keyed_upsert(spark, data_dir))
+    log = spark.read.parquet(f"{scratch_dir}/log")
+    assert log.count() == log.select("message_id").distinct().count()
+    assert rows_of(log.select("message_id", "recipient", "status", "error")) == rows_of(NT.deliver_messages(spark, data_dir))

@@ -255,3 +255,18 @@ def test_keyed_upsert_and_notifier_restart(spark, data_dir, scratch_dir):
     log = spark.read.parquet(f"{scratch_dir}/log")
     assert log.count() == log.select("message_id").distinct().count()
     assert rows_of(log.select("message_id", "recipient", "status", "error")) == rows_of(NT.deliver_messages(spark, data_dir))
+
+
+def test_bounded_dedupe_drops_copies_and_keeps_records_in_time(spark, data_dir, scratch_dir):
+    # With a watermark bound, state is kept only for that long; landed copies are
+    # still dropped, and records arriving within the bound are all kept.
+    import os
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    for piece in split_topic(data_dir, src, parts=2):
+        land(piece)
+    stream = read_records_stream(spark, src, "part-*.parquet", max_files_per_trigger=1)
+    J.start_audit_log(stream, f"{scratch_dir}/audit", f"{scratch_dir}/ck", dedupe_within="30 days").awaitTermination()
+    audit = spark.read.parquet(f"{scratch_dir}/audit")
+    distinct = T.event_records(spark, data_dir).select("topic", "partition", "offset").distinct().count()
+    assert audit.count() == audit.select("partition", "offset").distinct().count() == distinct

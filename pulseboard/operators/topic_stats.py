@@ -35,13 +35,15 @@ def duplicate_values(records: DataFrame) -> DataFrame:
 
 def partition_load(records: DataFrame) -> DataFrame:
     """Per partition: records, null keys, distinct keys and the share of the most
-    frequent key.  Records are first counted per (partition, key), a partial
+    frequent key (ties go to the smallest id; keys that are not 8 bytes long
+    come after those that are).  Records are first counted per (partition, key), a partial
     aggregate that absorbs a hot key before any shuffle."""
     per_key = records.groupBy("partition", "key").agg(F.count(F.lit(1)).alias("n"))
     ranked = per_key.select(
         "partition", "n", F.col("key").isNull().alias("_null"),
         F.when(F.col("key").isNotNull(),
-               F.struct((-F.col("n")).alias("neg_n"), key_id("key").alias("key_id"))).alias("_rank"))
+               F.struct((-F.col("n")).alias("neg_n"), key_id("key").isNull().alias("no_id"),
+                        key_id("key").alias("key_id"))).alias("_rank"))
     load = ranked.groupBy("partition").agg(
         F.sum("n").alias("records"),
         F.sum(F.when(F.col("_null"), F.col("n")).otherwise(0)).alias("null_keys"),

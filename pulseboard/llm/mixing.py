@@ -135,10 +135,10 @@ def repeat_documents(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     """
     size = word_count(F.col("text"))
     order = lambda source, size: F.row_number().over(Window.partitionBy("doc_id").orderBy(source, size))
-    wanted = mixed.select(F.col("doc_id").alias("__of"), order("source", "size").alias("__nth"), "copies")
+    wanted = mixed.select(F.col("doc_id").alias("__of"), order("source", "size").alias("__nth"), F.col("copies").alias("__copies"))
     numbered = documents.withColumn("__own", order("source", size))
     found = numbered.join(wanted, F.col("doc_id").eqNullSafe(F.col("__of")) & (F.col("__own") == F.col("__nth")))
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("__copy")
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))).alias("__copy")
     return found.select(*[documents[c] for c in documents.columns], copies).drop("__copy")
 
 

@@ -51,7 +51,7 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _bits(value: Column, start: int, width: int) -> Column:
-    return F.shiftrightunsigned(value, start).bitwiseAND((1 << width) - 1)
+    return F.shiftrightunsigned(F.shiftleft(value, BITS - start - width), BITS - width)
 
 
 def similar_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:

@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulseboard.llm.decontaminate import word_hashes
 from pulseboard.llm.files import stored
@@ -55,7 +56,7 @@ def fold(text: str | None) -> str:
     return f" {' '.join(WORDS.findall(DIGITS.sub(_letters, text)))} "
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(T.ArrayType(T.LongType()))
 def min_hashes(texts: pd.Series) -> pd.Series:
     """The smallest hashes of a text's five-word shingles under each of ``SKETCHES``; shorter texts use their words."""
     out = []

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted shape of an instant.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -21,7 +21,7 @@ def parse_instant(text: Column) -> Column:
     The first three fraction digits are kept and padded; the zone letter is parsed
     explicitly, so the result does not depend on the session time zone.
     """
-    millis = F.rpad(F.regexp_extract(text, r"\.(\d+)Z$", 1), 3, "0")
+    millis = F.rpad(F.regexp_extract(text, r"\.(\d+)Z\z", 1), 3, "0")
     canonical = F.concat(F.substring(text, 1, 19), F.lit("."), millis, F.lit("Z"))
     parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
     return F.when(text.rlike(ISO_INSTANT), parsed)

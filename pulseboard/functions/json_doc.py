@@ -8,13 +8,20 @@ result is a variant holding one JSON object, or null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Type names schema_of_variant reports for JSON integers that fit in 64 bits.
 INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+def allow_repeated_names(rows: DataFrame) -> DataFrame:
+    """Let the session of ``rows`` parse objects that repeat a member name, which
+    is valid JSON; the last member counts.  Returns ``rows``."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
+
+
 def wrapped_json(text: Column) -> Column:
     """``text`` parsed as the only element of a JSON array (null if not valid)."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))

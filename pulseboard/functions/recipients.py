@@ -19,8 +19,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WS = r"[ \t\n\r]*"
-# A JSON string literal; possessive quantifiers keep long strings linear.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A JSON string literal: no control characters, and only JSON's own escapes.
+# Possessive quantifiers keep long strings linear.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4}))*+"'
 _ELEMENT = rf"(?:{_STRING}|null)"
 # Group 1 is the array text that follows the quoted key.
 RECIPIENT_LIST = rf'"mails_group"{_WS}:{_WS}(\[{_WS}(?:{_ELEMENT}{_WS}(?:,{_WS}{_ELEMENT}{_WS})*+)?\])'
@@ -29,7 +30,7 @@ RECIPIENT_LIST = rf'"mails_group"{_WS}:{_WS}(\[{_WS}(?:{_ELEMENT}{_WS}(?:,{_WS}{
 _FORBIDDEN = r'<>()\[\],;:"'
 # local@domain with exactly one '@', non-empty parts, no white space or
 # forbidden characters, and a '.' inside the domain that is not at either end.
-VALID_ADDRESS = rf"(?U)^[^@\s{_FORBIDDEN}]+@[^@\s{_FORBIDDEN}]+\.[^@\s{_FORBIDDEN}]+$"
+VALID_ADDRESS = rf"(?U)^[^@\s{_FORBIDDEN}]+@[^@\s{_FORBIDDEN}]+\.[^@\s{_FORBIDDEN}]+\z"
 
 
 def recipients_json(text: Column) -> Column:
@@ -53,7 +54,7 @@ def recipients_text(text: Column) -> Column:
     close_at = F.instr(rest, "]")
     body_start = F.when(open_at > 0, open_at).otherwise(F.lit(0))  # 0-based, just after '['
     body = F.substr(rest, body_start + 1, close_at - 1 - body_start)
-    trimmed = F.regexp_replace(body, ",+$", "")
+    trimmed = F.regexp_replace(body, r",+\z", "")
     parts = (F.when(body == "", F.array(F.lit("")))
               .when(trimmed == "", F.array().cast("array<string>"))
               .otherwise(F.split(trimmed, ",", -1)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.json_doc import array_size_member, integer_member, string_member
+from pulseboard.functions.json_doc import allow_repeated_names, array_size_member, integer_member, string_member
 from pulseboard.functions.text_normal import normal_form
 from pulseboard.operators.parsing import settle
 
@@ -15,7 +15,7 @@ def payload_fields(archive: DataFrame, keep: list[str]) -> DataFrame:
     ``type`` string), ``actor_id`` (integer at ``actor.id``), ``repo_name``
     (string at ``repo.name``) and ``recipient_count`` (length of a top-level
     ``mails_group`` array).  Fields missing or of another JSON type are null."""
-    docs = archive.select(*keep, F.try_parse_json("payload").alias("_doc"))
+    docs = allow_repeated_names(archive).select(*keep, F.try_parse_json("payload").alias("_doc"))
     doc = F.col("_doc")
     return settle(docs, keep, [string_member(doc, "type").alias("event_type"),
                                integer_member(doc, "actor.id").alias("actor_id"),

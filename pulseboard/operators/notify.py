@@ -90,7 +90,7 @@ def _send_partition(transport_factory: Callable[[], object]):
                         error.append(None)
                     except Exception as exc:  # a failed send fails only this message
                         status.append(FAILED)
-                        error.append(f"{type(exc).__name__}: {exc}"[:500])
+                        error.append(f"{type(exc).__name__}: {exc}")
                 out = pdf.drop(columns=["deliverable"])
                 out["status"] = status
                 out["error"] = error

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.envelope import value_text
 from pulseboard.functions.instants import parse_instant, utc_date
-from pulseboard.functions.json_doc import member_text, object_of, string_member, wrapped_json
+from pulseboard.functions.json_doc import allow_repeated_names, member_text, object_of, string_member, wrapped_json
 
 BAD_JSON = "bad_json"
 BAD_TIMESTAMP = "bad_timestamp"
@@ -23,7 +23,7 @@ BAD_TIMESTAMP = "bad_timestamp"
 def with_document(records: DataFrame, keep: list[str], value_col: str = "value") -> DataFrame:
     """``keep`` columns plus ``value_text`` (null unless UTF-8) and ``doc``, a
     variant holding the value's JSON object (null unless strict JSON object)."""
-    texts = records.select(*keep, value_text(value_col).alias("value_text"))
+    texts = allow_repeated_names(records).select(*keep, value_text(value_col).alias("value_text"))
     # The parse gets a projection of its own: it is referenced three times
     # below, so the optimizer keeps it apart and it runs once per record.
     parsed = texts.select(*keep, "value_text", wrapped_json(F.col("value_text")).alias("_wrapped"))

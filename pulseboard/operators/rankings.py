@@ -88,28 +88,27 @@ def board_json(key: Column, count: Column) -> Column:
     return F.to_json(F.struct(key.alias("_id"), count.alias("count")), {"ignoreNullFields": "false"})
 
 
-def sliding_boards(events: DataFrame, length, slide, k: int, dimensions=DIMENSIONS,
-                   ts_col: str = "timestamp") -> DataFrame:
-    """Rankings per sliding window in event time.
-
-    Window ends are whole multiples of ``slide`` since the epoch; the window
-    ending at E holds rows with ``E - length < ts <= E``.  Rows are first counted
-    per pane (``gcd(length, slide)`` seconds, closed at its end), which bounds the
-    shuffle by panes x keys rather than rows; each pane count is then added to
-    the ``length / pane`` windows covering it.
-    """
-    length_us = int(round(to_seconds(length) * 1_000_000))
-    slide_us = int(round(to_seconds(slide) * 1_000_000))
-    pane_us = math.gcd(length_us, slide_us)
-    ts_us = F.unix_micros(F.col(ts_col))
-    # Pane end: smallest multiple of the pane size at or after ts.
-    pane_end = F.ceil(ts_us / F.lit(pane_us)).cast("long") * F.lit(pane_us)
-    keyed = dimension_keys(events.select(ts_col, *dimensions).withColumn("_pane_end", pane_end),
-                           dimensions, keep=["_pane_end"])
-    panes = count_by(keyed, ["_pane_end", "dimension", "key"], "count")
-    # Window ends E that are multiples of slide with pane_end <= E <= pane_end - pane + length.
-    first_end = F.ceil(F.col("_pane_end") / F.lit(slide_us)).cast("long") * F.lit(slide_us)
-    last_end = F.col("_pane_end") - F.lit(pane_us) + F.lit(length_us)
+def _pane_us(length, slide) -> tuple[int, int, int]:
+    length_us, slide_us = (int(round(to_seconds(x) * 1_000_000)) for x in (length, slide))
+    return length_us, slide_us, math.gcd(length_us, slide_us)
+
+
+def pane_keys(events: DataFrame, length, slide, dimensions=DIMENSIONS, ts_col: str = "timestamp") -> DataFrame:
+    """``pane_end, dimension, key`` per event and dimension.  Panes are
+    ``gcd(length, slide)`` long and closed at their end (microseconds since the
+    epoch), so every sliding window is made of whole panes."""
+    _, _, pane = _pane_us(length, slide)
+    end = F.ceil(F.unix_micros(F.col(ts_col)) / F.lit(pane)).cast("long") * F.lit(pane)
+    return dimension_keys(events.select(end.alias("pane_end"), *dimensions), dimensions, keep=["pane_end"])
+
+
+def boards_of_panes(panes: DataFrame, length, slide, k: int) -> DataFrame:
+    """Rankings per sliding window from ``pane_end, dimension, key, count``: each
+    pane count is added to the windows that cover it."""
+    length_us, slide_us, pane_us = _pane_us(length, slide)
+    # Window ends that are multiples of slide with pane_end <= end <= pane_end - pane + length.
+    first_end = F.ceil(F.col("pane_end") / F.lit(slide_us)).cast("long") * F.lit(slide_us)
+    last_end = F.col("pane_end") - F.lit(pane_us) + F.lit(length_us)
     ends = F.sequence(first_end, last_end, F.lit(slide_us).cast("long"))
     spread = panes.select(F.explode(ends).alias("_end_us"), "dimension", "key", "count")
     windows = spread.groupBy("_end_us", "dimension", "key").agg(F.sum("count").alias("count"))
@@ -120,29 +119,13 @@ def sliding_boards(events: DataFrame, length, slide, k: int, dimensions=DIMENSIO
         "dimension", "rank", "key", F.col("count").cast("long").alias("count"))
 
 
-def sliding_boards_stream(events: DataFrame, length, slide, k: int, watermark: str,
-                          dimensions=DIMENSIONS, ts_col: str = "timestamp") -> DataFrame:
-    """Sliding-window rankings on a stream, emitted once each window closes.
+def sliding_boards(events: DataFrame, length, slide, k: int, dimensions=DIMENSIONS,
+                   ts_col: str = "timestamp") -> DataFrame:
+    """Rankings per sliding window in event time.
 
-    Windows are the same as ``sliding_boards`` (``E - length < ts <= E``): event
-    time is moved back by one microsecond so Spark's ``[start, end)`` windows
-    hold exactly those rows.  Counts per window and key are a first stateful
-    aggregation; the top k per window and dimension is a chained one, which
-    keeps the window's (key, count) pairs sorted and cut to k -- bounded by the
-    number of distinct keys in a window, not by events.  Rows later than the
-    watermark are dropped, and windows are emitted only once closed.
+    Window ends are whole multiples of ``slide`` since the epoch; the window
+    ending at E holds rows with ``E - length < ts <= E``.  Rows are counted per
+    pane first, which bounds the shuffle by panes x keys rather than rows.
     """
-    shifted = events.select((F.col(ts_col) - F.expr("INTERVAL 1 MICROSECOND")).alias("_t"), *dimensions)
-    keyed = dimension_keys(shifted, dimensions, keep=["_t"])
-    length_s, slide_s = int(to_seconds(length)), int(to_seconds(slide))
-    counts = (keyed.withWatermark("_t", watermark)
-              .groupBy(F.window("_t", f"{length_s} seconds", f"{slide_s} seconds").alias("window"), "dimension", "key")
-              .agg(F.count(F.lit(1)).alias("count")))
-    entry = F.struct((-F.col("count")).alias("neg_count"), F.col("key").isNull().alias("null_key"),
-                     F.col("key").alias("key"), F.col("count").alias("count"))
-    tops = counts.groupBy("window", "dimension").agg(
-        F.slice(F.sort_array(F.collect_list(entry)), 1, k).alias("_top"))
-    return tops.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                       "dimension", F.posexplode("_top").alias("_pos", "_e")).select(
-        "window_start", "window_end", "dimension", (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_e.key").alias("key"), F.col("_e.count").alias("count"))
+    panes = count_by(pane_keys(events, length, slide, dimensions, ts_col), ["pane_end", "dimension", "key"], "count")
+    return boards_of_panes(panes, length, slide, k)

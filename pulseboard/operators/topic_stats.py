@@ -61,7 +61,7 @@ def consumer_lag(commits: DataFrame, records_by_topic: dict[str, DataFrame]) ->
     none), the end offset (one past the highest) and the records pending.
 
     Records are reduced to per-offset rows and joined to the group grid, which
-    holds one row per group and partition and is broadcast."""
+    holds one row per group and partition."""
     offsets = None
     for topic, recs in records_by_topic.items():
         part = recs.select(F.lit(topic).alias("topic"), "partition", "offset").dropDuplicates()
@@ -72,7 +72,7 @@ def consumer_lag(commits: DataFrame, records_by_topic: dict[str, DataFrame]) ->
         F.max("committed_offset").alias("committed_offset"))
     grid = (groups.join(partitions, "topic")
             .join(positions, ["group_id", "topic", "partition"], "left"))
-    pending = (offsets.join(F.broadcast(grid.select("group_id", "topic", "partition", "committed_offset")),
+    pending = (offsets.join(grid.select("group_id", "topic", "partition", "committed_offset"),
                             ["topic", "partition"])
                .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
                .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending")))

@@ -18,13 +18,14 @@ from pulseboard.operators import parsing as P
 from pulseboard.operators import rankings as R
 from pulseboard.plans.archive_rankings import DEFAULT_AS_OF, board_rows
 from pulseboard.plans.keyed_tables import KEYED_RECORDS_CTE, distinct_versions, keyed_store
-from pulseboard.plans.notifications import RECIPIENTS_CTE
+from pulseboard.plans.notifications import RECIPIENTS_CTE, fanned
 from pulseboard.plans.topic_reports import EVENT_RECORDS_CTE
 from pulseboard.session import new_run_dir
 from pulseboard.sources.archive import read_archive, scan_dates
-from pulseboard.sources.sinks import append_table, publish_boards, replace_partitions, write_batch
+from pulseboard.sources.files import committed, path_exists
+from pulseboard.sources.sinks import BATCH_COLUMN, append_table, publish_boards, replace_partitions, write_batch
 from pulseboard.sources.tables import read_table, table_path
-from pulseboard.sources.topic import (RECORD_COLUMNS, RECORD_KEY, advance_commits, distinct_records, from_commits,
+from pulseboard.sources.topic import (RECORD_COLUMNS, RECORD_KEY, RECORD_SCHEMA, advance_commits, committed_positions, distinct_records, from_commits,
                                       read_records, read_records_stream)
 from pulseboard.streaming import jobs as J
 
@@ -49,8 +50,11 @@ def read_topic(spark: SparkSession, data_dir: str, starting_offsets: str = "earl
     run = new_run_dir(spark, "read_topic")
     stream = _event_stream(spark, data_dir)
     if starting_offsets == "latest":
-        stream = stream.where(F.lit(False))
-    elif starting_offsets != "earliest":
+        # One row per partition: the offset after the last record landed so far.
+        landed = spark.read.schema(RECORD_SCHEMA).parquet(table_path(data_dir, "topic_records"))
+        ends = landed.groupBy("partition").agg((F.max("offset") + 1).alias("next")).collect()
+        starting_offsets = json.dumps({r["partition"]: r["next"] for r in ends})
+    if starting_offsets != "earliest":
         starts = {int(p): int(o) for p, o in json.loads(starting_offsets).items()}
         named = F.col("partition").isin(*starts)
         from_start = F.lit(False)
@@ -154,50 +158,111 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def ingest_archive_resume(spark: SparkSession, data_dir: str, group_id: str = "archive-writer") -> DataFrame:
-    """Resume archiving from the group's committed offsets; write the archive,
-    the quarantine and the advanced commits; return the archived rows."""
-    run = new_run_dir(spark, "ingest_archive_resume")
-    commits = read_table(spark, data_dir, "committed_offsets")
-    records = read_records(spark, table_path(data_dir, "topic_records"))
-    consumed = from_commits(records, commits, group_id, EVENT_TOPIC)
-    J.archive_batch(distinct_records(consumed), 0, f"{run}/archive", f"{run}/quarantine")
-    positions = distinct_records(consumed.select(*RECORD_KEY))
-    advance_commits(commits, positions, group_id, EVENT_TOPIC, _now()).write.parquet(f"{run}/committed_offsets")
-    return spark.read.parquet(f"{run}/archive").select(
-        "partition", "offset", "timestamp", "language", "nation", "event_date")
-
+def _unread(spark: SparkSession, data_dir: str, table: str, topic: str, group_id: str, output: str):
+    """``(records, positions after them, batch id)`` that a consumer group has to
+    read next, or None when it has read everything.
 
-def notify_resume(spark: SparkSession, data_dir: str, group_id: str = "notifier", transport_factory=None) -> DataFrame:
-    """Resume notification from the group's committed offsets; write the
-    delivery log and the advanced commits; return the log."""
-    run = new_run_dir(spark, "notify_resume")
+    Commits start from the table ``committed_offsets``; once a run has written its own under
+    ``output``, those of the latest run count.  The batch id is the sum of the
+    group's positions, so it grows with every committed run.  Where a batch ends is
+    written down before it is worked on: a run that failed before committing is
+    repeated with the same records under the same id."""
     commits = read_table(spark, data_dir, "committed_offsets")
-    records = read_records(spark, table_path(data_dir, "topic_records"))
-    consumed = from_commits(records, commits, group_id, EVENT_TOPIC)
-    listed = distinct_records(N.with_recipients(consumed, [*RECORD_KEY, "timestamp"]))
+    schema = commits.schema
+    if path_exists(spark, f"{output}/committed_offsets"):
+        written = spark.read.parquet(f"{output}/committed_offsets")
+        latest = written.agg(F.max(BATCH_COLUMN)).first()[0]
+        commits = written.where(F.col(BATCH_COLUMN) == latest).select(*schema.names)
+    records = from_commits(read_records(spark, table_path(data_dir, table)), commits, group_id, topic)
+    if records.isEmpty():
+        return None
+    batch_id = committed_positions(commits, group_id, topic).agg(F.sum("committed_offset")).first()[0] or 0
+    plan = f"{output}/planned_offsets/{BATCH_COLUMN}={batch_id}"
+    if not committed(spark, plan):
+        after = advance_commits(commits, records.select(*RECORD_KEY), group_id, topic, _now())
+        write_batch(after, f"{output}/planned_offsets", batch_id)
+    after = spark.read.schema(schema).parquet(plan)
+    ends = committed_positions(after, group_id, topic).withColumnRenamed("committed_offset", "end_offset")
+    return records.join(ends, "partition").where("offset < end_offset").drop("end_offset"), after, batch_id
+
+
+def ingest_archive_resume(spark: SparkSession, data_dir: str, group_id: str = "archive-writer",
+                          output: str | None = None) -> DataFrame:
+    """Resume archiving from the group's committed offsets; write the archive,
+    the quarantine and then the new commits under ``output``, where the next run
+    finds them; return the rows archived in this run."""
+    output = output or new_run_dir(spark, "ingest_archive_resume")
+    rows = "partition int, offset bigint, timestamp timestamp, language string, nation string, event_date date"
+    if (unread := _unread(spark, data_dir, "topic_records", EVENT_TOPIC, group_id, output)) is None:
+        return spark.createDataFrame([], rows)
+    records, after, batch_id = unread
+    J.archive_batch(distinct_records(records), batch_id, f"{output}/archive", f"{output}/quarantine")
+    write_batch(after, f"{output}/committed_offsets", batch_id)
+    return spark.read.schema(rows).parquet(f"{output}/archive/{BATCH_COLUMN}={batch_id}")
+
+
+def notify_resume(spark: SparkSession, data_dir: str, group_id: str = "notifier", transport_factory=None,
+                  output: str | None = None) -> DataFrame:
+    """Resume notification from the group's committed offsets; write the
+    delivery log and then the new commits under ``output``, where the next run finds
+    them; return the messages logged in this run."""
+    output = output or new_run_dir(spark, "notify_resume")
+    rows = "message_id string, recipient string, status string, error string"
+    if (unread := _unread(spark, data_dir, "topic_records", EVENT_TOPIC, group_id, output)) is None:
+        return spark.createDataFrame([], rows)
+    records, after, batch_id = unread
+    listed = distinct_records(N.with_recipients(records, [*RECORD_KEY, "timestamp"]))
     msgs = N.compose(N.fan_out(listed, ["partition", "offset", "timestamp"]), extra=["timestamp"])
-    J.notify_batch(msgs, 0, f"{run}/log", transport_factory)
-    positions = distinct_records(consumed.select(*RECORD_KEY))
-    advance_commits(commits, positions, group_id, EVENT_TOPIC, _now()).write.parquet(f"{run}/committed_offsets")
-    return spark.read.parquet(f"{run}/log").select("message_id", "recipient", "status", "error")
-
-
-def ingest_keyed_resume(spark: SparkSession, data_dir: str, group_id: str = "keyed-writer") -> DataFrame:
-    """Resume the keyed writer from its commits and bring the keyed table up to
-    date; return the merged current rows."""
-    run = new_run_dir(spark, "ingest_keyed_resume")
-    commits = read_table(spark, data_dir, "committed_offsets")
-    records = read_records(spark, table_path(data_dir, "keyed_records"))
-    consumed = from_commits(records, commits, group_id, KEYED_TOPIC)
-    conformed = K.conform(consumed, keep=[*RECORD_KEY, "timestamp", "value"])
-    rejects = distinct_records(conformed.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "value", "reason"))
-    write_batch(rejects, f"{run}/quarantine", 0)
-    merged = K.resolve_latest(distinct_versions(consumed), keyed_store(spark, data_dir))
-    merged.write.parquet(f"{run}/keyed_table")
-    positions = distinct_records(consumed.select(*RECORD_KEY))
-    advance_commits(commits, positions, group_id, KEYED_TOPIC, _now()).write.parquet(f"{run}/committed_offsets")
-    return spark.read.parquet(f"{run}/keyed_table")
+    J.notify_batch(msgs, batch_id, f"{output}/log", transport_factory)
+    write_batch(after, f"{output}/committed_offsets", batch_id)
+    return spark.read.schema(rows).parquet(f"{output}/log/batch_id={batch_id}")
+
+
+def ingest_keyed_resume(spark: SparkSession, data_dir: str, group_id: str = "keyed-writer",
+                        output: str | None = None) -> DataFrame:
+    """Resume the keyed writer from its commits: write the new versions, the
+    quarantine and then the new commits under ``output``, where the next run finds them;
+    return the keyed table brought up to date."""
+    output = output or new_run_dir(spark, "ingest_keyed_resume")
+    if (unread := _unread(spark, data_dir, "keyed_records", KEYED_TOPIC, group_id, output)) is not None:
+        records, after, batch_id = unread
+        J.keyed_batch(records, batch_id, f"{output}/versions", f"{output}/quarantine")
+        write_batch(after, f"{output}/committed_offsets", batch_id)
+    if not path_exists(spark, f"{output}/versions"):
+        return keyed_store(spark, data_dir)
+    return J.read_keyed_table(spark, f"{output}/versions", keyed_store(spark, data_dir))
+
+
+def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and partitions of every micro-batch of the event stream."""
+    run = new_run_dir(spark, "batch_stats")
+    J.start_batch_stats(_event_stream(spark, data_dir), f"{run}/stats", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema("batch_id bigint, records bigint, partitions bigint").parquet(f"{run}/stats")
+
+
+def deliver_messages(spark: SparkSession, data_dir: str, transport_factory=None, log: str | None = None) -> DataFrame:
+    """Send every composed message once and return the delivery log.
+
+    Messages are sent while their log is written, and not again if ``log`` (default: a new
+    folder) already has them; reading the result sends nothing."""
+    log = log or f"{new_run_dir(spark, 'deliver_messages')}/log"
+    J.notify_batch(N.compose(fanned(spark, data_dir, ["timestamp"]), extra=["timestamp"]), 0, log, transport_factory)
+    return spark.read.parquet(log).select("message_id", "recipient", "status", "error")
+
+
+def delivery_failure_summary(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """Messages that could not be delivered, per day of record time and error,
+    from a delivery log (default: that of a run through the outbox, which sends no mail)."""
+    if log is None:
+        log = f"{new_run_dir(spark, 'delivery_failure_summary')}/log"
+        deliver_messages(spark, data_dir, log=log)
+    failed = spark.read.parquet(log).where(F.col("status") == N.FAILED)
+    return failed.groupBy(utc_date(F.col("timestamp")).alias("day"), "error").agg(F.count(F.lit(1)).alias("failures"))
+
+
+def merge_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every keyed record to the keyed table; return the merged table as written."""
+    return merge_and_write_keyed_store(spark, data_dir, new_run_dir(spark, "merge_keyed_store"))
 
 
 def merge_and_write_keyed_store(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:

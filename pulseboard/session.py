@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,11 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        # A single-machine session with no checkpoint folder: use a fresh local one.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pulseboard-"))
-        root = sc.getCheckpointDir()
+        raise RuntimeError("set spark.checkpoint.dir to a folder that driver and executors share")
     return root.rstrip("/")
 
 

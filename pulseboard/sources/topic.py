@@ -97,11 +97,10 @@ def from_commits(records: DataFrame, commits: DataFrame, group_id: str, topic: s
     """Records of ``topic`` not yet consumed by ``group_id``: offset at or past the
     group's commit, or every record of a partition the group never committed.
 
-    The commit table has one row per group and partition, so the join side is
-    bounded by the topic's partition count and Spark broadcasts it."""
+    The commit table has one row per group and partition."""
     positions = committed_positions(commits, group_id, topic)
     on_topic = records.where(F.col("topic") == topic)
-    joined = on_topic.join(F.broadcast(positions), "partition", "left")
+    joined = on_topic.join(positions, "partition", "left")
     kept = joined.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
     return kept.drop("committed_offset")
 

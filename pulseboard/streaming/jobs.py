@@ -19,6 +19,7 @@ from pulseboard.functions.envelope import key_id, lenient_text
 from pulseboard.operators import keyed as K
 from pulseboard.operators import notify as N
 from pulseboard.operators import parsing as P
+from pulseboard.operators import rankings as R
 from pulseboard.sources.files import committed
 from pulseboard.sources.sinks import write_batch
 from pulseboard.sources.topic import RECORD_KEY
@@ -119,12 +120,11 @@ def keyed_batch(batch: DataFrame, batch_id: int, versions_path: str, quarantine_
 
 
 def start_keyed_upsert(records: DataFrame, versions_path: str, quarantine_path: str, checkpoint: str,
-                       available_now: bool = True, processing_time: str | None = None,
-                       dedupe_within: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Upsert keyed rows by event_id: versions are appended and the current
-    table is their latest per id (``read_keyed_table``)."""
-    rows = dedupe(observe_batches(records), dedupe_within)
-    writer = (rows.writeStream.option("checkpointLocation", checkpoint)
+    table is their latest per id (``read_keyed_table``).  A record landed twice
+    is the same version twice, so the stream keeps no state."""
+    writer = (observe_batches(records).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: keyed_batch(df, bid, versions_path, quarantine_path)))
     return _start(writer, available_now, processing_time)
 
@@ -212,6 +212,22 @@ def batch_stats(query: StreamingQuery, name: str = BATCH_STATS) -> list[dict]:
     return out
 
 
+def batch_stats_row(batch: DataFrame, batch_id: int, stats_path: str) -> None:
+    """Write one row for a micro-batch that holds records."""
+    row = batch.agg(F.count(F.lit(1)).alias("records"), F.countDistinct("partition").alias("partitions"))
+    write_batch(row.where("records > 0").select(F.lit(batch_id).cast("long").alias("batch_id"), "records", "partitions"),
+                stats_path, batch_id)
+
+
+def start_batch_stats(records: DataFrame, stats_path: str, checkpoint: str, available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Append ``batch_id, records, partitions`` of every micro-batch to a table
+    that lasts as long as the job; a batch run again replaces its own row."""
+    writer = (records.select("partition").writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: batch_stats_row(df, bid, stats_path)))
+    return _start(writer, available_now, processing_time)
+
+
 def start_live_boards(spark, read_store: Callable[[], DataFrame], board_path: str, checkpoint: str,
                       window=180, k: int = 3, refresh: str = "15 minutes",
                       clock: Callable[[], object] | None = None, ts_col: str = "timestamp",
@@ -223,7 +239,6 @@ def start_live_boards(spark, read_store: Callable[[], DataFrame], board_path: st
     refresh is written to its own batch folder of the board table."""
     from datetime import datetime, timezone
 
-    from pulseboard.operators import rankings as R
     now = clock or (lambda: datetime.now(timezone.utc))
 
     def publish(_ticks: DataFrame, batch_id: int) -> None:
@@ -239,13 +254,19 @@ def start_live_boards(spark, read_store: Callable[[], DataFrame], board_path: st
             .trigger(processingTime=refresh).foreachBatch(publish).start())
 
 
-def start_sliding_boards(events: DataFrame, board_path: str, checkpoint: str, length=180, slide=60, k: int = 3,
-                         watermark: str = "1 minute", ts_col: str = "timestamp", available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
-    """Append the rankings of each closed sliding window of an event stream
-    (archive rows or accepted events with ``ts_col``, ``language``, ``nation``)."""
-    from pulseboard.operators.rankings import sliding_boards_stream
-    boards = sliding_boards_stream(events, length, slide, k, watermark, ts_col=ts_col)
-    writer = (boards.writeStream.outputMode("append").format("parquet").option("path", board_path)
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, processing_time)
+def start_pane_counts(events: DataFrame, changelog_path: str, checkpoint: str, length=180, slide=60,
+                      ts_col: str = "timestamp", available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Keep the counts behind sliding rankings of an event stream (archive rows or
+    accepted events with ``ts_col``, ``language``, ``nation``) up to date.
+
+    State holds one count per pane, dimension and value.  Nothing is too late to
+    count: ``read_sliding_boards`` ranks the current counts."""
+    keys = R.pane_keys(events, length, slide, ts_col=ts_col)
+    counts = keys.groupBy("pane_end", "dimension", "key").agg(F.count(F.lit(1)).alias("count"))
+    return start_running_counts(counts, changelog_path, checkpoint, available_now, processing_time)
+
+
+def read_sliding_boards(spark, changelog_path: str, length=180, slide=60, k: int = 3) -> DataFrame:
+    """The sliding rankings of all events counted so far by ``start_pane_counts``."""
+    return R.boards_of_panes(latest_counts(spark, changelog_path, ["pane_end", "dimension", "key"]), length, slide, k)

@@ -7,20 +7,13 @@ import json
 import re
 from datetime import datetime, timezone
 
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?Z$", re.ASCII)
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?Z\Z", re.ASCII)
 
 
 def _no_constants(name):
     raise ValueError(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def text_of(value: bytes | None) -> str | None:
     if value is None:
         return None
@@ -35,7 +28,7 @@ def strict_json(text: str | None):
     if text is None:
         return False, None
     try:
-        return True, json.loads(text, parse_constant=_no_constants, object_pairs_hook=_no_duplicates)
+        return True, json.loads(text, parse_constant=_no_constants)
     except ValueError:
         return False, None
 

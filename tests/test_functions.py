@@ -117,3 +117,19 @@ def test_typed_members(spark):
     got = df.select(string_member(doc, "type").alias("s"), integer_member(doc, "actor.id").alias("i"),
                     string_member(doc, "n").alias("n")).collect()
     assert [(r.s, r.i, r.n) for r in got] == [("X", 5, None), (None, None, None), (None, None, None)]
+
+
+def test_line_ends_repeated_names_and_bad_escapes(spark):
+    rows = [('{"timestamp":"2025-03-10T00:00:00Z\\n"}', "a@b.c\n", "a,,\n"),
+            ('{"timestamp":"2025-03-10T00:00:00Z","language":"Go","x":1,"x":2}', "a@b.c", "a,,")]
+    df = spark.createDataFrame(rows, "json string, address string, body string")
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")  # as in a session of the user's own
+    from pulseboard.functions.recipients import recipients_json, recipients_text, valid_address
+    from pulseboard.operators.parsing import parse_records
+    parsed = parse_records(df.select(F.col("json").cast("binary").alias("value"))).select("reason", "language").collect()
+    assert [tuple(r) for r in parsed] == [("bad_timestamp", None), (None, "Go")]
+    assert [r[0] for r in df.select(valid_address(F.col("address"))).collect()] == [False, True]
+    cut = df.select(recipients_text(F.concat(F.lit(" mails_group["), "body", F.lit("]"))).recipients).collect()
+    assert [r[0] for r in cut] == [["a", "", "\n"], ["a"]]
+    text = F.lit('{"x":{"mails_group":["\\q"]},"mails_group":["a@b.c"]}')
+    assert df.select(recipients_json(text)).first()[0] == ["a@b.c"]

@@ -7,6 +7,7 @@ import brute
 import pyarrow.parquet as pq
 
 from pulseboard.operators import notify as N
+from pulseboard.plans import jobs as JB
 from pulseboard.plans import notifications as NT
 
 
@@ -48,7 +49,7 @@ def test_messages_and_delivery(spark, data_dir):
     want = {f'{r["partition"]}-{r["offset"]}-{i}': (a, "sent" if brute.valid_address(a) else "failed",
                                                       None if brute.valid_address(a) else "invalid_address")
             for r, i, a in rows}
-    log = {r.message_id: (r.recipient, r.status, r.error) for r in NT.deliver_messages(spark, data_dir).collect()}
+    log = {r.message_id: (r.recipient, r.status, r.error) for r in JB.deliver_messages(spark, data_dir).collect()}
     assert log == want
     composed = NT.compose_messages(spark, data_dir).collect()
     assert len(composed) == len(want)
@@ -64,7 +65,7 @@ def test_recipient_reports(spark, data_dir):
     def day(r):
         return r["timestamp"].astimezone(timezone.utc).date()
     failures = Counter((day(r), "invalid_address") for r, _, a in rows if not brute.valid_address(a))
-    got = {(r.day, r.error): r.failures for r in NT.delivery_failure_summary(spark, data_dir).collect()}
+    got = {(r.day, r.error): r.failures for r in JB.delivery_failure_summary(spark, data_dir).collect()}
     assert got == dict(failures)
     per_day = defaultdict(lambda: [0, set()])
     per_account = defaultdict(lambda: [0, set()])

@@ -39,7 +39,7 @@ def test_date_range_scan_filters_dates(spark, small_dir):
 
 
 JVM_ONLY = [AR.sliding_leaderboards, RP.payload_fields, RP.top_accounts, T.parse_events, T.leaderboards_from_topic,
-            T.duplicate_payloads, KT.merge_keyed_store, LB.live_leaderboards, NT.deliver_messages,
+            T.duplicate_payloads, KT.merge_keyed_store, LB.live_leaderboards, NT.compose_messages,
             NT.recipients_per_account, NT.extract_recipients_text]
 
 

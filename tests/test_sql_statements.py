@@ -21,8 +21,8 @@ CASES = [
     (T.decode_envelope, T.DECODED_ENVELOPE_SQL),
     (NT.extract_recipients_json, NT.RECIPIENT_LISTS_SQL), (NT.extract_recipients_text, NT.TEXT_RECIPIENT_CUT_SQL),
     (NT.events_with_recipients, NT.RECIPIENT_COUNTS_SQL), (NT.recipient_fan_out, NT.FANNED_RECIPIENTS_SQL),
-    (NT.compose_messages, NT.COMPOSED_MESSAGES_SQL), (NT.deliver_messages, NT.DELIVERY_LOG_SQL),
-    (NT.invalid_recipients, NT.INVALID_RECIPIENTS_SQL), (NT.delivery_failure_summary, NT.DAILY_DELIVERY_FAILURES_SQL),
+    (NT.compose_messages, NT.COMPOSED_MESSAGES_SQL), (JB.deliver_messages, NT.DELIVERY_LOG_SQL),
+    (NT.invalid_recipients, NT.INVALID_RECIPIENTS_SQL), (JB.delivery_failure_summary, NT.DAILY_DELIVERY_FAILURES_SQL),
     (NT.distinct_recipients_per_day, NT.DAILY_RECIPIENTS_SQL), (NT.recipients_per_account, NT.ACCOUNT_RECIPIENTS_SQL),
     (KT.conform_keyed_rows, KT.CONFORMED_KEYED_SQL), (KT.keyed_rejects, KT.KEYED_REJECTS_SQL),
     (KT.keyed_versions, KT.KEYED_VERSIONS_SQL), (KT.merge_keyed_store, KT.MERGED_KEYED_STORE_SQL),

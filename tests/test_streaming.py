@@ -90,7 +90,7 @@ def test_registered_stream_jobs_equal_batch(spark, data_dir):
     resolved = KT.K.resolve_latest(KT.distinct_versions(KT.keyed_records(spark, data_dir))).select(*KT.K.ROW_COLUMNS)
     assert rows_of(upserted) == rows_of(resolved)
     log = JB.notify_collaborators(spark, data_dir).select("message_id", "recipient", "status", "error")
-    assert rows_of(log) == rows_of(NT.deliver_messages(spark, data_dir))
+    assert rows_of(log) == rows_of(JB.deliver_messages(spark, data_dir))
 
 
 def test_running_counts_equal_batch(spark, data_dir, scratch_dir):
@@ -151,13 +151,41 @@ def test_resume_from_commits(spark, data_dir):
     note = commits[(commits.group_id == "notifier")]
     npos = dict(zip(note.partition, note.committed_offset))
     log = JB.notify_resume(spark, data_dir).collect()
-    full = NT.deliver_messages(spark, data_dir).collect()
+    full = JB.deliver_messages(spark, data_dir).collect()
     def consumed(mid):
         p, o, _ = map(int, mid.split("-"))
         return p not in npos or o >= npos[p]
     assert sorted(tuple(r) for r in log) == sorted(tuple(r) for r in full if consumed(r.message_id))
 
 
+def test_a_second_resume_finds_nothing_new(spark, data_dir, scratch_dir):
+    for job, table, group, topic in ((JB.ingest_archive_resume, "topic_records", "archive-writer", JB.EVENT_TOPIC),
+                                     (JB.notify_resume, "topic_records", "notifier", JB.EVENT_TOPIC),
+                                     (JB.ingest_keyed_resume, "keyed_records", "keyed-writer", JB.KEYED_TOPIC)):
+        out = f"{scratch_dir}/{group}"
+        first = rows_of(job(spark, data_dir, output=out))
+        second = rows_of(job(spark, data_dir, output=out))
+        assert first and second == (first if group == "keyed-writer" else [])
+        commits = spark.read.parquet(f"{out}/committed_offsets").where((F.col("group_id") == group) & (F.col("topic") == topic))
+        ends = spark.read.parquet(f"{data_dir}/{table}.parquet").groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+        assert rows_of(commits.select("partition", "committed_offset")) == rows_of(ends)
+
+
+def test_messages_are_sent_once_however_often_the_log_is_read(spark, data_dir, scratch_dir):
+    from functools import partial
+    path = f"{scratch_dir}/sent.txt"
+    log = JB.deliver_messages(spark, data_dir, partial(RecordingTransport, path), f"{scratch_dir}/log")
+    assert log.count() == len(log.collect())
+    JB.deliver_messages(spark, data_dir, partial(RecordingTransport, path), f"{scratch_dir}/log")
+    assert sorted(open(path).read().split()) == sorted(r.message_id for r in log.where("status = 'sent'").collect())
+
+
+def test_every_batch_has_its_statistics(spark, data_dir, scratch_dir):
+    stats = JB.batch_stats(spark, data_dir).collect()
+    assert sum(r.records for r in stats) == spark.read.parquet(f"{data_dir}/topic_records.parquet").count()
+    assert all(1 <= r.partitions <= 8 for r in stats)
+
+
 def test_batch_stats_count_records_and_partitions(spark, data_dir, scratch_dir):
     import os
     src = f"{scratch_dir}/src"
@@ -254,7 +282,7 @@ def test_keyed_upsert_and_notifier_restart(spark, data_dir, scratch_dir):
     assert rows_of(current) == rows_of(JB.ingest_keyed_upsert(spark, data_dir))
     log = spark.read.parquet(f"{scratch_dir}/log")
     assert log.count() == log.select("message_id").distinct().count()
-    assert rows_of(log.select("message_id", "recipient", "status", "error")) == rows_of(NT.deliver_messages(spark, data_dir))
+    assert rows_of(log.select("message_id", "recipient", "status", "error")) == rows_of(JB.deliver_messages(spark, data_dir))
 
 
 def test_bounded_dedupe_drops_copies_and_keeps_records_in_time(spark, data_dir, scratch_dir):

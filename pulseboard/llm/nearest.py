@@ -29,7 +29,7 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable").T
+        self.order = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
         self.values = np.take_along_axis(vectors, self.order.T, axis=0).T
 
     def top(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,21 +39,27 @@ class SortedLists:
         are scored in full.  No vector further down can score more than the values reached there
         would together, so the search ends when the k-th best is above that.
         """
-        count = len(self.ids)
-        order = np.where(query[:, None] > 0, self.order[:, ::-1], self.order)[query != 0]
-        values = np.where(query[:, None] > 0, self.values[:, ::-1], self.values)[query != 0]
-        weights, seen = query[query != 0], self.ids == own_id
-        ids, scores, depth, stretch = self.ids[:0], self.ids[:0], 0, 32
+        count, falling, rising = len(self.ids), np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+        seen, ids, scores, depth, stretch = self.ids == own_id, self.ids[:0], self.ids[:0], 0, 32
         while depth < count:
-            met = np.zeros(count, bool)
-            met[order[:, depth : depth + stretch] if len(weights) else slice(None)] = True
+            end = min(depth + stretch, count)
+            # Once most vectors have been met, the others are scored without looking them up.
+            met = np.full(count, 2 * np.count_nonzero(seen) > count or not query.any())
+            if not met[0]:
+                met[self.order[falling, count - end : count - depth]] = True
+                met[self.order[rising, depth:end]] = True
             new = np.flatnonzero(met & ~seen)
-            seen |= met
-            ids, scores = np.concatenate([ids, self.ids[new]]), np.concatenate([scores, self.vectors[new] @ query])
+            seen[new] = True
+            # One pass over the whole block is cheaper than picking a large part of its rows.
+            found = (self.vectors @ query)[new] if 4 * len(new) > count else self.vectors[new] @ query
+            ids, scores = np.concatenate([ids, self.ids[new]]), np.concatenate([scores, found])
+            if len(ids) > k:
+                good = scores >= np.partition(scores, -k)[-k]
+                ids, scores = ids[good], scores[good]
             best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            depth, stretch = depth + stretch, 2 * stretch
-            if seen.all() or len(ids) == k and scores[-1] > weights @ values[:, min(depth, count) - 1]:
+            ids, scores, depth, stretch = ids[best], scores[best], end, 2 * stretch
+            bound = query[falling] @ self.values[falling, count - end] + query[rising] @ self.values[rising, end - 1]
+            if seen.all() or len(ids) == k and scores[-1] > bound:
                 break
         return ids, scores
 

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.instants import parse_instant
 from pulseboard.functions.json_doc import integer_member, member, object_keys, string_member
-from pulseboard.session import checkpoint_root
 from pulseboard.operators.parsing import BAD_JSON, BAD_TIMESTAMP, settle, with_document
 
 KEYED_FIELDS = ("event_id", "timestamp", "language", "nation")
@@ -106,90 +105,64 @@ def resolve_latest(versions: DataFrame, store: DataFrame | None = None) -> DataF
     return picked.select(chosen.alias("_r")).select("_r.*")
 
 
-HOT_GROUP_ROWS = 1_000_000
+# An id's versions are worked on in pieces of so many offsets, or seconds of record time.
+PIECE_OFFSETS = 1_000_000
+PIECE_SECONDS = 3600
 
 
-def _order_key(versions: DataFrame) -> DataFrame:
-    """Adds ``_k``, the version order within an event_id: offset when all of an
-    id's records share one partition, else (record time, partition, offset)."""
-    spans = versions.groupBy("event_id").agg(
-        (F.min("partition") != F.max("partition")).alias("_multi"), F.count(F.lit(1)).alias("versions"))
-    joined = versions.join(spans, "event_id")
+def in_pieces(versions: DataFrame, piece_offsets: int = PIECE_OFFSETS, piece_seconds: int = PIECE_SECONDS) -> DataFrame:
+    """Adds ``_k``, the version order within an event_id, and ``_piece``, a range of it.
+
+    The order is by offset when all of an id's records share one partition, else
+    by (record time, partition, offset).  Rows are dealt by id and piece, so an id
+    holding a large share of all rows spans many tasks."""
+    spans = versions.groupBy("event_id").agg((F.min("partition") != F.max("partition")).alias("_multi"))
     key = F.struct(F.when(F.col("_multi"), F.col("record_time")).alias("t"),
                    F.when(F.col("_multi"), F.col("partition")).alias("p"), F.col("offset").alias("o"))
-    return joined.withColumn("_k", key).drop("_multi")
-
-
-def _largest_group(ordered: DataFrame) -> int:
-    return ordered.agg(F.max("versions")).first()[0] or 0
-
-
-def _range_pieces(ordered: DataFrame) -> DataFrame:
-    """Rows range-partitioned on (event_id, order) and tagged with ``_piece``, so
-    an id holding a large share of all rows spans many tasks.  Pieces of one id
-    follow each other in version order.
-
-    Range bounds come from sampling, so the pieces are written once to the
-    checkpoint folder: every later use sees the same pieces, also after a lost
-    executor."""
-    spark = ordered.sparkSession
-    checkpoint_root(spark)
-    parts = spark.sparkContext.defaultParallelism * 2
-    pieces = ordered.repartitionByRange(parts, "event_id", "_k").withColumn("_piece", F.spark_partition_id())
-    return pieces.checkpoint(eager=True)
+    piece = F.when(F.col("_multi"), F.floor(F.unix_seconds("record_time") / piece_seconds)).otherwise(
+        F.floor(F.col("offset") / piece_offsets))
+    # A record without a time comes before all others.
+    placed = versions.join(spans, "event_id").select(
+        *versions.columns, key.alias("_k"), F.coalesce(piece, F.lit(-(1 << 62))).alias("_piece"))
+    return placed.repartition("event_id", "_piece")
 
 
-def number_versions(versions: DataFrame, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def number_versions(versions: DataFrame, **piece_sizes: int) -> DataFrame:
     """Every valid version numbered per ``event_id`` (1, 2, ... in version
     order), with the id's number of versions and the current one marked.
 
-    Ids are numbered with one window per id unless some id has more than
-    ``hot_group_rows`` versions; then rows are range-partitioned so such an id
-    is numbered piecewise in parallel, and each piece adds the counts of the
-    pieces before it."""
-    ordered = _order_key(versions)
-    if _largest_group(ordered) <= hot_group_rows:
-        numbered = ordered.withColumn("version", F.row_number().over(Window.partitionBy("event_id").orderBy("_k")))
-    else:
-        pieces = _range_pieces(ordered)
-        local = pieces.withColumn("_n", F.row_number().over(Window.partitionBy("event_id", "_piece").orderBy("_k")))
-        sizes = pieces.groupBy("event_id", "_piece").agg(F.count(F.lit(1)).alias("_size"))
-        before = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(
-            Window.partitionBy("event_id").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        numbered = local.join(before.select("event_id", "_piece", "_before"), ["event_id", "_piece"]).withColumn(
-            "version", F.col("_before") + F.col("_n"))
+    Versions are numbered within their piece (``in_pieces``), and each piece adds the
+    sizes of the id's pieces before it."""
+    pieces = in_pieces(versions, **piece_sizes)
+    local = pieces.withColumn("_n", F.row_number().over(Window.partitionBy("event_id", "_piece").orderBy("_k")))
+    sizes = pieces.groupBy("event_id", "_piece").agg(F.count(F.lit(1)).alias("_size"))
+    of_id = Window.partitionBy("event_id")
+    earlier = of_id.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("event_id", "_piece", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+                          F.sum("_size").over(of_id).alias("versions"))
+    numbered = local.join(before, ["event_id", "_piece"]).withColumn("version", F.col("_before") + F.col("_n"))
     return numbered.select("event_id", "partition", "offset", F.col("version").cast("int").alias("version"),
                            F.col("versions").cast("int").alias("versions"),
                            (F.col("version") == F.col("versions")).alias("is_current"))
 
 
-def version_intervals(versions: DataFrame, store: DataFrame | None = None,
-                      hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def version_intervals(versions: DataFrame, store: DataFrame | None = None, **piece_sizes: int) -> DataFrame:
     """When each row version is current, as ``[valid_from, valid_to)``.
 
     A version becomes current at its record time once every version ordered
     before it has been written, and stops at the earliest record time of any
-    version ordered after it.  A store row is current from the beginning (null
-    ``valid_from``) until the first version of its id is written.  Versions
-    that are never current get an empty interval and are dropped.  Ids with
-    more than ``hot_group_rows`` versions are handled piecewise, as in
-    ``number_versions``."""
-    ordered = _order_key(versions)
-    after = (Window.partitionBy("event_id").orderBy(F.col("_k").desc())
+    version ordered after it, be it in its own piece (``in_pieces``) or a later one.
+    A store row is current from the beginning (null ``valid_from``) until the
+    first version of its id is written.  Versions that are never current get an
+    empty interval and are dropped."""
+    pieces = in_pieces(versions, **piece_sizes)
+    after = (Window.partitionBy("event_id", "_piece").orderBy(F.col("_k").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    if _largest_group(ordered) <= hot_group_rows:
-        timed = ordered.withColumn("valid_to", F.min("record_time").over(after))
-    else:
-        pieces = _range_pieces(ordered)
-        in_piece = (Window.partitionBy("event_id", "_piece").orderBy(F.col("_k").desc())
-                    .rowsBetween(Window.unboundedPreceding, -1))
-        local = pieces.withColumn("_local_to", F.min("record_time").over(in_piece))
-        firsts = pieces.groupBy("event_id", "_piece").agg(F.min("record_time").alias("_first"))
-        later = firsts.withColumn("_later_to", F.min("_first").over(
-            Window.partitionBy("event_id").orderBy(F.col("_piece").desc())
-            .rowsBetween(Window.unboundedPreceding, -1)))
-        timed = local.join(later.select("event_id", "_piece", "_later_to"), ["event_id", "_piece"]).withColumn(
-            "valid_to", F.least("_local_to", "_later_to"))
+    later = Window.partitionBy("event_id").orderBy(F.col("_piece").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = pieces.groupBy("event_id", "_piece").agg(F.min("record_time").alias("_first"))
+    ends = firsts.select("event_id", "_piece", F.min("_first").over(later).alias("_later_to"))
+    timed = pieces.withColumn("_local_to", F.min("record_time").over(after)).join(ends, ["event_id", "_piece"]).withColumn(
+        "valid_to", F.least("_local_to", "_later_to"))
     spans = timed.select(*ROW_COLUMNS, F.col("record_time").alias("valid_from"), "valid_to")
     live = spans.where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
     if store is None:

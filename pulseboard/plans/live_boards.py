@@ -3,8 +3,9 @@ against the store as it stood then, so boards age and empty out without new
 input; and the keys entering or leaving them between refreshes.
 
 Instead of re-scanning the store once per refresh, each stored row is turned
-into the interval of refresh instants at which it counts, and all refreshes are
-computed in one job by pairing intervals with the refresh schedule."""
+into the interval of time in which it counts.  The counts per language and nation
+change only where an interval starts or ends, and each refresh reads those of its
+instant, all in one job."""
 
 from __future__ import annotations
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pulseboard.operators import keyed as K
 from pulseboard.operators import parsing as P
 from pulseboard.operators import rankings as R
-from pulseboard.operators.intervals import pair_with_instants
+from pulseboard.operators.intervals import at_instants, counts_over_time
 from pulseboard.plans.keyed_tables import KEYED_RECORDS_CTE, distinct_versions, keyed_records, keyed_store
 from pulseboard.plans.topic_reports import EVENT_RECORDS_CTE
 from pulseboard.sources.tables import read_table, table_path
@@ -47,8 +48,11 @@ def keyed_intervals(versions: DataFrame, store: DataFrame, window) -> DataFrame:
 
 
 def boards_at_ticks(intervals: DataFrame, ticks: DataFrame, k: int) -> DataFrame:
-    paired = pair_with_instants(intervals, ticks.select("tick_id", "as_of"), "_from", "_to")
-    return R.boards(paired, k, by=["tick_id", "as_of"]).select(*BOARD_COLUMNS)
+    """The first ``k`` languages and nations at each refresh of the schedule."""
+    keyed = R.dimension_keys(intervals, keep=["_from", "_to"])
+    counts = counts_over_time(keyed, ["dimension", "key"], "_from", "_to")
+    shown = at_instants(counts, ticks.select("tick_id", "as_of").distinct(), "since", "until")
+    return R.top_k(shown, "key", k, by=["tick_id", "dimension"]).select(*BOARD_COLUMNS)
 
 
 def live_leaderboards(spark: SparkSession, data_dir: str, window=180, k: int = 3) -> DataFrame:
@@ -65,11 +69,21 @@ def live_leaderboards_keyed(spark: SparkSession, data_dir: str, window=180, k: i
     return boards_at_ticks(intervals, read_table(spark, data_dir, "board_ticks"), k)
 
 
+def previous_ticks(ticks: DataFrame, ids_per_piece: int = 100_000) -> DataFrame:
+    """``tick_id, prev_id`` of every refresh but the first.  Ids are ordered within
+    pieces; the first of a piece follows the last of the piece before."""
+    ids = ticks.select("tick_id", F.floor(F.col("tick_id") / ids_per_piece).alias("piece")).distinct()
+    in_order = Window.orderBy("piece")  # one row per piece
+    lasts = ids.groupBy("piece").agg(F.max("tick_id").alias("last")).select("piece", F.lag("last").over(in_order).alias("before"))
+    within = F.lag("tick_id").over(Window.partitionBy("piece").orderBy("tick_id"))
+    steps = ids.withColumn("within", within).join(lasts, "piece")
+    return steps.select("tick_id", F.coalesce("within", "before").alias("prev_id")).where("prev_id IS NOT NULL")
+
+
 def key_changes(boards: DataFrame, ticks: DataFrame) -> DataFrame:
     """Keys entering (``entered``) or leaving (``left``) each dimension's board
     between a refresh and the one before it (by ``tick_id``); null is a key."""
-    order = Window.orderBy("tick_id")  # the schedule is a bounded table
-    steps = ticks.select("tick_id", F.lag("tick_id").over(order).alias("prev_id")).where(F.col("prev_id").isNotNull())
+    steps = previous_ticks(ticks)
     now = boards.join(steps, "tick_id").select("tick_id", "dimension", "key")
     before = boards.select(F.col("tick_id").alias("prev_id"), "dimension", "key").join(steps, "prev_id").select(
         "tick_id", "dimension", "key")

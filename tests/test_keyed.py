@@ -90,10 +90,10 @@ def test_hot_id_numbered_piecewise(spark, data_dir):
     from pulseboard.operators import keyed as K
     versions = KT.distinct_versions(KT.keyed_records(spark, data_dir))
     plain = {(r.partition, r.offset): tuple(r) for r in K.number_versions(versions).collect()}
-    split = {(r.partition, r.offset): tuple(r) for r in K.number_versions(versions, hot_group_rows=1).collect()}
+    split = {(r.partition, r.offset): tuple(r) for r in K.number_versions(versions, piece_offsets=3, piece_seconds=60).collect()}
     assert split == plain
     spans = sorted((tuple(r) for r in K.version_intervals(versions).collect()), key=repr)
-    split_spans = sorted((tuple(r) for r in K.version_intervals(versions, hot_group_rows=1).collect()), key=repr)
+    split_spans = sorted((tuple(r) for r in K.version_intervals(versions, piece_offsets=3, piece_seconds=60).collect()), key=repr)
     assert split_spans == spans
 
 
@@ -106,9 +106,9 @@ def test_one_id_holding_most_versions(spark):
     rows += [(2, t0, "C", None, 1, o, t0) for o in range(3)]
     df = spark.createDataFrame(rows, "event_id bigint, timestamp timestamp, language string, nation string, "
                                      "partition int, offset bigint, record_time timestamp")
-    numbered = {(r.event_id, r.offset): r.version for r in K.number_versions(df, hot_group_rows=10).collect()}
+    numbered = {(r.event_id, r.offset): r.version for r in K.number_versions(df, piece_offsets=100).collect()}
     assert all(numbered[(1, o)] == o + 1 for o in range(3000))
-    spans = K.version_intervals(df, hot_group_rows=10).collect()
+    spans = K.version_intervals(df, piece_offsets=100).collect()
     times = {o: t0 + timedelta(seconds=(o * 7919) % 5000) for o in range(3000)}
     want = {}
     for o in range(3000):
@@ -141,7 +141,7 @@ def test_versions_across_partitions_follow_record_time(spark, scratch_dir):
     assert current == {5: "B", 6: "E"}
     numbered = {(r.partition, r.offset): r.version for r in K.number_versions(versions).collect()}
     assert numbered == {(1, 3): 1, (0, 10): 2, (1, 2): 3, (0, 11): 1, (0, 12): 2}
-    for hot in (1_000_000, 1):
-        spans = {(r.language, r.valid_from, r.valid_to) for r in K.version_intervals(versions, hot_group_rows=hot).collect()}
+    for seconds in (3600, 10):
+        spans = {(r.language, r.valid_from, r.valid_to) for r in K.version_intervals(versions, piece_seconds=seconds).collect()}
         at = lambda s: (t0 + timedelta(seconds=s)).replace(tzinfo=None)
         assert spans == {("C", at(20), at(30)), ("A", at(30), at(40)), ("B", at(40), None), ("E", at(10), None)}

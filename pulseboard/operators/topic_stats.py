@@ -14,17 +14,20 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
-def duplicate_values(records: DataFrame) -> DataFrame:
-    """Values held by two or more distinct records.
+def value_digests(records: DataFrame) -> DataFrame:
+    """``topic, partition, offset, timestamp`` and the SHA-256 ``digest`` of each value that is
+    not null, so that shuffles move 32 bytes instead of whole values."""
+    return records.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", F.unhex(F.sha2(F.col("value"), 256)).alias("digest"))
 
-    Values are grouped by their SHA-256 digest rather than their bytes, so the
-    shuffle moves 32-byte keys instead of whole values; equal digests stand for
-    equal bytes.  Output: ``first_partition, first_offset`` (smallest record
-    holding the value), ``copies`` and ``span_seconds`` (latest minus earliest
-    record time)."""
-    digests = records.where(F.col("value").isNotNull()).select(
-        F.sha2(F.col("value"), 256).alias("_digest"), "partition", "offset", "timestamp")
-    grouped = digests.groupBy("_digest").agg(
+
+def duplicate_values(digests: DataFrame) -> DataFrame:
+    """Values held by two or more distinct records, from their ``value_digests``;
+    equal digests stand for equal bytes.
+
+    Output: ``first_partition, first_offset`` (smallest record holding the value),
+    ``copies`` and ``span_seconds`` (latest minus earliest record time)."""
+    grouped = digests.groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("partition", "offset")).alias("_first"),
         F.min("timestamp").alias("_t0"), F.max("timestamp").alias("_t1"))

@@ -23,7 +23,7 @@ from pulseboard.plans.topic_reports import EVENT_RECORDS_CTE
 from pulseboard.session import new_run_dir
 from pulseboard.sources.archive import read_archive, scan_dates
 from pulseboard.sources.files import committed, path_exists
-from pulseboard.sources.sinks import BATCH_COLUMN, append_table, publish_boards, replace_partitions, write_batch
+from pulseboard.sources.sinks import BATCH_COLUMN, append_table, publish_boards, replace_dates, write_batch
 from pulseboard.sources.tables import read_table, table_path
 from pulseboard.sources.topic import (RECORD_COLUMNS, RECORD_KEY, RECORD_SCHEMA, advance_commits, committed_positions, distinct_records, from_commits,
                                       read_records, read_records_stream)
@@ -31,6 +31,8 @@ from pulseboard.streaming import jobs as J
 
 EVENT_TOPIC = "forge.events.raw"
 KEYED_TOPIC = "forge.rows.keyed"
+ARCHIVED = ("partition int, offset bigint, timestamp timestamp, language string, nation string, payload string, "
+            "event_date date, ingest_batch bigint")
 
 
 def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_archive")
     J.start_archive_ingest(_event_stream(spark, data_dir), f"{run}/archive", f"{run}/quarantine",
                            f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/archive").select(
+    return spark.read.schema(ARCHIVED).parquet(f"{run}/archive").select(
         "partition", "offset", "timestamp", "language", "nation", "payload", "event_date")
 
 
@@ -135,22 +137,25 @@ def publish_leaderboards(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return spark.read.parquet(f"{run}/boards")
 
 
-def backfill_archive_dates(spark: SparkSession, data_dir: str, first_date="2025-03-10",
-                           last_date="2025-03-12", archive_path: str | None = None) -> DataFrame:
-    """Rebuild the archive partitions of a date range from the topic; re-running
-    leaves the same rows.  Refused records of those record dates are
-    quarantined the same way."""
+def backfill_archive_dates(spark: SparkSession, data_dir: str, first_date="2025-03-10", last_date="2025-03-12",
+                           archive_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Rebuild a range of event dates of the archive that ``ingest_archive`` writes, and
+    of record dates of its quarantine, from the topic; return the archive's rows of those dates.
+
+    Every date of the range is replaced, also one left without rows; others are
+    untouched, and running it again leaves the same rows.  Records are parsed once."""
     run = new_run_dir(spark, "backfill_archive_dates")
-    archive_path = archive_path or f"{run}/archive"
-    records = read_records(spark, table_path(data_dir, "topic_records"))
-    rows = distinct_records(P.archive_rows(records))
-    in_range = scan_dates(rows, first_date, last_date).drop("topic")
-    replace_partitions(in_range, archive_path, ["event_date"])
-    rejects = distinct_records(P.rejected_records(records)).withColumn("record_date", utc_date(F.col("timestamp")))
-    replace_partitions(rejects.where(F.col("record_date").between(F.lit(first_date).cast("date"),
-                                                                  F.lit(last_date).cast("date"))).drop("topic"),
-                       f"{run}/quarantine", ["record_date"])
-    return scan_dates(spark.read.parquet(archive_path), first_date, last_date).select(
+    archive_path, quarantine_path = archive_path or f"{run}/archive", quarantine_path or f"{run}/quarantine"
+    parsed = P.parse_records(read_records(spark, table_path(data_dir, "topic_records")),
+                             keep=[*RECORD_KEY, "key", "value", "timestamp"])
+    day = utc_date(F.when(F.col("accepted"), F.col("event_time")).otherwise(F.col("timestamp")))
+    dated = scan_dates(parsed.withColumn("day", day), first_date, last_date, "day")
+    distinct_records(dated).write.partitionBy("accepted", "day").parquet(f"{run}/parsed")
+    found = spark.read.schema(dated.schema).parquet(f"{run}/parsed")
+    # Dates are those of the folders, so each date's job reads only its own.
+    replace_dates(J.accepted_rows(found, F.col("day")), archive_path, "event_date", first_date, last_date)
+    replace_dates(J.refused_rows(found, F.col("day")), quarantine_path, "record_date", first_date, last_date)
+    return scan_dates(spark.read.schema(ARCHIVED).parquet(archive_path), first_date, last_date).select(
         "partition", "offset", "timestamp", "language", "nation", "event_date")
 
 
@@ -192,13 +197,13 @@ def ingest_archive_resume(spark: SparkSession, data_dir: str, group_id: str = "a
     the quarantine and then the new commits under ``output``, where the next run
     finds them; return the rows archived in this run."""
     output = output or new_run_dir(spark, "ingest_archive_resume")
-    rows = "partition int, offset bigint, timestamp timestamp, language string, nation string, event_date date"
+    rows = ["partition", "offset", "timestamp", "language", "nation", "event_date"]
     if (unread := _unread(spark, data_dir, "topic_records", EVENT_TOPIC, group_id, output)) is None:
-        return spark.createDataFrame([], rows)
+        return spark.createDataFrame([], ARCHIVED).select(*rows)
     records, after, batch_id = unread
     J.archive_batch(distinct_records(records), batch_id, f"{output}/archive", f"{output}/quarantine")
     write_batch(after, f"{output}/committed_offsets", batch_id)
-    return spark.read.schema(rows).parquet(f"{output}/archive/{BATCH_COLUMN}={batch_id}")
+    return spark.read.schema(ARCHIVED).parquet(f"{output}/archive").where(F.col(BATCH_COLUMN) == batch_id).select(*rows)
 
 
 def notify_resume(spark: SparkSession, data_dir: str, group_id: str = "notifier", transport_factory=None,

@@ -4,6 +4,8 @@ rankings computed straight from the topic."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,8 +101,7 @@ def lateness_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values sent more than once, at different offsets."""
-    recs = distinct_records(event_records(spark, data_dir).select(*RECORD_KEY, "value", "timestamp"))
-    return S.duplicate_values(recs)
+    return S.duplicate_values(distinct_records(S.value_digests(event_records(spark, data_dir))))
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,17 +117,22 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
                                     KEYED_TOPIC: keyed_records(spark, data_dir).where(F.col("topic") == KEYED_TOPIC)})
 
 
-def approx_top_nations(spark: SparkSession, data_dir: str, support: float = 0.05, tolerance: float = 0.01) -> DataFrame:
-    """Nations holding at least ``support`` of all events, with their counts.
-
-    One aggregation pass whose memory is bounded by the number of distinct
-    nations; counts are exact, so every key at or above ``support`` is reported
-    and none below ``support - tolerance``."""
-    events = P.accepted_events(event_records(spark, data_dir), keep=RECORD_KEY)
-    counts = R.count_by(distinct_records(events.select(*RECORD_KEY, "nation")), ["nation"], "approx_count")
-    total = counts.agg(F.sum("approx_count")).scalar()
-    threshold = (support - tolerance / 2) * total
-    return counts.where(F.col("approx_count") >= threshold).select("nation", "approx_count")
+def approx_top_nations(spark: SparkSession, data_dir: str, support: float = 0.05, tolerance: float = 0.01,
+                       tracked: int = 10_000) -> DataFrame:
+    """Nations holding at least ``support`` of all events, with estimated counts.
+
+    One pass with a sketch of ``tracked`` nations, however many there are.  Its error is a few
+    events in ``tracked``, far below ``tolerance``: every nation at or above ``support`` is
+    reported and none below ``support - tolerance``."""
+    events = distinct_records(P.accepted_events(event_records(spark, data_dir), keep=RECORD_KEY).select(*RECORD_KEY, "nation"))
+    # The sketch passes over nulls, so a nation is marked and null stands for itself as an empty text.
+    marked = F.coalesce(F.concat(F.lit("="), "nation"), F.lit(""))
+    most = math.ceil(1 / (support - tolerance))  # no more nations can reach the lower bound
+    sketch = events.select(marked.alias("marked")).agg(
+        F.count(F.lit(1)).alias("events"), F.expr(f"approx_top_k(marked, {most}, {tracked})").alias("top"))
+    found = sketch.select("events", F.inline("top"))
+    return found.where(F.col("count") >= (support - tolerance / 2) * F.col("events")).select(
+        F.when(F.col("item") != "", F.substring("item", 2, 2**31 - 1)).alias("nation"), F.col("count").alias("approx_count"))
 
 
 def leaderboards_from_topic(spark: SparkSession, data_dir: str, as_of="2025-04-01T00:00:00Z",

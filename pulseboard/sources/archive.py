@@ -17,7 +17,7 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_archive")
 
 
-def scan_dates(archive: DataFrame, first_date, last_date) -> DataFrame:
-    """Rows whose ``event_date`` lies in ``[first_date, last_date]``; on a table
-    partitioned by ``event_date`` only those partitions are read."""
-    return archive.where(F.col("event_date").between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date")))
+def scan_dates(archive: DataFrame, first_date, last_date, date_col: str = "event_date") -> DataFrame:
+    """Rows whose ``date_col`` lies in ``[first_date, last_date]``; on a table
+    partitioned by it only those partitions are read."""
+    return archive.where(F.col(date_col).between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ from pulseboard.operators import notify as N
 from pulseboard.operators import parsing as P
 from pulseboard.operators import rankings as R
 from pulseboard.sources.files import committed
-from pulseboard.sources.sinks import write_batch
+from pulseboard.sources.sinks import write_batch, write_dated_batch
 from pulseboard.sources.topic import RECORD_KEY
 
 
@@ -75,19 +75,28 @@ def start_audit_log(records: DataFrame, audit_path: str, checkpoint: str, availa
     return _start(writer, available_now, processing_time)
 
 
+def accepted_rows(parsed: DataFrame, day: Column | None = None) -> DataFrame:
+    """Rows of the archive from parsed records.  ``day`` is the UTC date of the event time, if it is known."""
+    return parsed.where(F.col("accepted")).select(
+        "partition", "offset", F.col("event_time").alias("timestamp"), "language", "nation",
+        F.col("value").cast("string").alias("payload"), (utc_date(F.col("event_time")) if day is None else day).alias("event_date"))
+
+
+def refused_rows(parsed: DataFrame, day: Column | None = None) -> DataFrame:
+    """Rows of the quarantine from parsed records.  ``day`` is the UTC date of the record time, if it is known."""
+    return parsed.where(~F.col("accepted")).select(
+        "partition", "offset", "key", "value", F.col("timestamp").alias("record_time"), "reason",
+        (utc_date(F.col("timestamp")) if day is None else day).alias("record_date"))
+
+
 def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, quarantine_path: str) -> None:
     """Parse one micro-batch once; accepted events go to the archive (by event
-    date), refused records to the quarantine with their reason.  The parsed
+    date), refused records to the quarantine with their reason (by record date).  The parsed
     batch is cached once, holding each value only as bytes."""
     parsed = P.parse_records(batch, keep=["partition", "offset", "key", "value", "timestamp"]).persist()
     try:
-        accepted = parsed.where(F.col("accepted")).select(
-            "partition", "offset", F.col("event_time").alias("timestamp"), "language", "nation",
-            F.col("value").cast("string").alias("payload"), utc_date(F.col("event_time")).alias("event_date"))
-        write_batch(accepted, archive_path, batch_id, partition_by=["event_date"])
-        rejects = parsed.where(~F.col("accepted")).select(
-            "partition", "offset", "key", "value", F.col("timestamp").alias("record_time"), "reason")
-        write_batch(rejects, quarantine_path, batch_id)
+        write_dated_batch(accepted_rows(parsed), archive_path, batch_id, "event_date")
+        write_dated_batch(refused_rows(parsed), quarantine_path, batch_id, "record_date")
     finally:
         parsed.unpersist()
 

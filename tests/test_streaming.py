@@ -80,6 +80,26 @@ def test_rerun_of_a_batch_replaces_its_output(spark, data_dir, scratch_dir):
     assert archive.count() == T.parse_events(spark, data_dir).where("accepted").count()
 
 
+def test_backfill_replaces_the_dates_of_an_ingested_archive(spark, data_dir, scratch_dir):
+    records = T.event_records(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
+    archive, quarantine = f"{scratch_dir}/archive", f"{scratch_dir}/quarantine"
+    J.archive_batch(records, 0, archive, quarantine)
+    names = ["partition", "offset", "event_date"]
+    before = rows_of(spark.read.parquet(archive).select(*names))
+    refused = rows_of(spark.read.parquet(quarantine).select("partition", "offset", "reason", "record_date"))
+    for _ in range(2):
+        JB.backfill_archive_dates(spark, data_dir, archive_path=archive, quarantine_path=quarantine)
+        assert rows_of(spark.read.parquet(archive).select(*names)) == before
+        assert rows_of(spark.read.parquet(quarantine).select("partition", "offset", "reason", "record_date")) == refused
+    # A topic that no longer holds events of one date leaves that date empty and the others as they were.
+    import datetime
+    gone = datetime.date(2025, 3, 11)
+    kept = spark.read.parquet(archive).where(F.col("event_date") != gone).select("partition", "offset")
+    records.join(kept, ["partition", "offset"]).select(records.columns).write.parquet(f"{scratch_dir}/topic_records.parquet")
+    JB.backfill_archive_dates(spark, scratch_dir, "2025-03-11", "2025-03-11", archive, f"{scratch_dir}/other")
+    assert rows_of(spark.read.parquet(archive).select(*names)) == [r for r in before if r[2] != gone]
+
+
 def test_registered_stream_jobs_equal_batch(spark, data_dir):
     archived = JB.ingest_archive(spark, data_dir).select("partition", "offset", "timestamp", "language", "nation")
     batch = T.parse_events(spark, data_dir).where("accepted").select("partition", "offset", "timestamp", "language", "nation")

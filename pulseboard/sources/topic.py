@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
+MAX_BATCH_BYTES = 64 << 30
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -51,14 +53,14 @@ def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFra
 
 
 def read_records_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Landed topic records as a stream: every new file in ``folder`` whose name
-    matches ``file_glob`` is read once, tracked by the query's checkpoint."""
-    reader = (spark.readStream.schema(RECORD_SCHEMA)
-              .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    matches ``file_glob`` is read once, tracked by the query's checkpoint.
+
+    A backlog is worked off in batches of about ``max_batch_bytes`` of files, or of
+    ``max_files_per_trigger`` files if that is given."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", max_batch_bytes)
+    return spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", file_glob).option(*limit).parquet(folder)
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,

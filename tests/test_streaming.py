@@ -221,6 +221,17 @@ def test_batch_stats_count_records_and_partitions(spark, data_dir, scratch_dir):
     assert all(1 <= s["partitions"] <= 8 for s in stats)
 
 
+def test_a_backlog_is_read_in_bounded_batches(spark, small_dir, scratch_dir):
+    import os
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    for piece in split_topic(small_dir, src, parts=3):
+        land(piece)
+    stream = read_records_stream(spark, src, "part-*.parquet", max_batch_bytes=1)
+    J.start_batch_stats(stream, f"{scratch_dir}/stats", f"{scratch_dir}/ck").awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/stats").count() == 3
+
+
 def test_live_boards_age_and_empty_without_input(spark, scratch_dir):
     # Made-up archive rows and a clock that jumps past them.
     from datetime import datetime, timedelta, timezone

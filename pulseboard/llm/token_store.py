@@ -13,7 +13,7 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -34,7 +34,8 @@ INDEX_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY, ENTRY_BYTES = "<III", 12  # compressed size, decompressed size, checksum
 FOOTER, FOOTER_BYTES = "<IBI", 9  # number of frames, flags, magic number
 CHECKSUMS = 0x80  # the footer's flag for entries with checksums
-KNOWN_AT_MOST = 500_000  # words whose ids a task keeps at a time
+KNOWN_AT_MOST = 500_000  # words whose ids a task keeps when it goes on to further texts
+STRETCH = 1 << 21
 FILES = "number int, file string, documents bigint, tokens bigint"
 
 
@@ -49,16 +50,25 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        if new := set(words).difference(self.known):
-            if len(self.known) > KNOWN_AT_MOST:
-                self.known.clear()
-                new = set(words)
-            new = list(new)
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; new words are encoded together for about ``STRETCH`` characters of text."""
+        held, size = [], 0
+        for text in texts:
+            held.append((text or "").replace("\n", " ").split(" "))
+            size += len(text or "")
+            if size > STRETCH:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
+        if len(self.known) > KNOWN_AT_MOST:
+            self.known.clear()
+        if new := list(set().union(*texts).difference(self.known)):
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+                self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for words in texts:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 def _skippable(magic: int, content: bytes) -> bytes:
@@ -144,10 +154,10 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
 
         def contents() -> Iterator[bytes]:
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                    ids = encoder.encode(text.as_py()) + end
-                    index.append((doc_id.as_py(), len(ids) // 4))
-                    yield ids
+                texts = (text.as_py() for text in batch["text"])
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts), strict=True):
+                    index.append((doc_id, len(ids) // 4 + 1))
+                    yield ids + end
 
         name = f"{run}-{number:06d}.zst"
         write_file(folder, name, seekable(contents(), index))

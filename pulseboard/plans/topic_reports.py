@@ -21,12 +21,12 @@ EVENT_TOPIC = "forge.events.raw"
 KEYED_TOPIC = "forge.rows.keyed"
 
 
-def event_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_records(spark, table_path(data_dir, "topic_records"))
+def event_records(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    return read_records(spark, table_path(data_dir, "topic_records"), spread)
 
 
-def keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_records(spark, table_path(data_dir, "keyed_records"))
+def keyed_records(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    return read_records(spark, table_path(data_dir, "keyed_records"), spread)
 
 
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,20 +101,21 @@ def lateness_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values sent more than once, at different offsets."""
-    return S.duplicate_values(distinct_records(S.value_digests(event_records(spark, data_dir))))
+    return S.duplicate_values(distinct_records(S.value_digests(event_records(spark, data_dir, spread=False))))
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: volume, null keys, distinct keys and the hottest key's share."""
-    recs = distinct_records(event_records(spark, data_dir).select(*RECORD_KEY, "key"))
+    recs = distinct_records(event_records(spark, data_dir, spread=False).select(*RECORD_KEY, "key"))
     return S.partition_load(recs)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group's commits trail the end of each partition of its topic."""
     commits = read_table(spark, data_dir, "committed_offsets")
-    return S.consumer_lag(commits, {EVENT_TOPIC: event_records(spark, data_dir).where(F.col("topic") == EVENT_TOPIC),
-                                    KEYED_TOPIC: keyed_records(spark, data_dir).where(F.col("topic") == KEYED_TOPIC)})
+    events, keyed = (read(spark, data_dir, spread=False) for read in (event_records, keyed_records))
+    return S.consumer_lag(commits, {EVENT_TOPIC: events.where(F.col("topic") == EVENT_TOPIC),
+                                    KEYED_TOPIC: keyed.where(F.col("topic") == KEYED_TOPIC)})
 
 
 def approx_top_nations(spark: SparkSession, data_dir: str, support: float = 0.05, tolerance: float = 0.01,

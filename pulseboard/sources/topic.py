@@ -39,7 +39,8 @@ def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFra
     yields many more splits than there are cores, but a small one (a few files,
     one row group each) can leave all parsing to one task; with ``spread`` such
     an input is dealt round-robin over the session's default parallelism.
-    Inputs with enough splits are left as they are, so nothing is shuffled."""
+    Inputs with enough splits are left as they are, so nothing is shuffled.  Jobs
+    that do not parse values read without ``spread``."""
     records = spark.read.schema(RECORD_SCHEMA).parquet(path)
     if spread:
         try:

@@ -2,6 +2,8 @@
 Python runs only where it must (normal forms of distinct values, custom
 transports)."""
 
+import re
+
 import pytest
 
 from pulseboard.plans import archive_rankings as AR
@@ -65,3 +67,10 @@ def test_recipient_extraction_stays_above_the_spread(spark, small_dir):
     plan = plan_of(NT.recipients_per_account(spark, small_dir))
     scan_side = plan.split("RoundRobinPartitioning")[-1]
     assert "regexp_extract" not in scan_side
+
+
+def test_duplicate_values_shuffle_digests_only(spark, small_dir):
+    plan = T.duplicate_payloads(spark, small_dir)._jdf.queryExecution()
+    text = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(plan, "formatted")
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", text)
+    assert shuffled and not any(re.search(r"\bvalue#", columns) for columns in shuffled)

@@ -39,6 +39,9 @@ EXPECTED = [
     (RP.event_type_counts, [(FEB, "Push", 3), (FEB, "push", 1), (FEB, None, 1), (MAR, "Push", 1), (LATE, None, 1)]),
     (RP.daily_language_share, [(FEB, "Go", 3, 5, 0.6), (FEB, "go", 1, 5, 0.2), (FEB, None, 1, 5, 0.2),
                                (MAR, "Go ", 1, 1, 1.0), (LATE, None, 1, 1, 1.0)]),
+    # The day before the first and the last date has no events; "Go " is new on the second.
+    (RP.daily_language_momentum, [(FEB, "Go", 3, 5, 0.6, None, None), (FEB, "go", 1, 5, 0.2, None, None), (FEB, None, 1, 5, 0.2, None, None),
+                                  (MAR, "Go ", 1, 1, 1.0, 0.0, 1.0), (LATE, None, 1, 1, 1.0, None, None)]),
     (RP.null_dimension_rates, [(FEB, 5, 0.2, 0.2), (MAR, 1, 0.0, 0.0), (LATE, 1, 1.0, 1.0)]),
     (RP.payload_fields, [("a", "Push", 7, "x/é", 2), ("a", "Push", 7, "x/é", 2), ("b", None, None, None, 0),
                          ("c", "push", None, None, None), ("d", "Push", -3, None, None), ("e", "Push", -3, None, None),

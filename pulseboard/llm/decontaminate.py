@@ -18,10 +18,14 @@ from xxhash import xxh64_intdigest
 
 from pulseboard.sources.tables import read_table
 
-# Positions of a window that each seed reads.  Every inner position is ignored by one seed.
-SEEDS = ("1101101011011", "1011011101101", "1110110110111")
-WINDOW = len(SEEDS[0])
+WINDOW = 13
+# Seed i ignores the positions i + IGNORED (mod 13) of a window.  Differences of these four numbers give
+# every remainder once, so any two positions are ignored together by exactly one seed.
+IGNORED = (0, 1, 3, 9)
+FACTORS = np.array([[xxh64_intdigest(bytes([i])) | 1] for i in range(WINDOW)], np.uint64)
+STRETCH = 1 << 13  # windows hashed at a time
 FILTER_BITS = 1 << 24
+FILTER_SHIFTS = (0, 20, 40)  # each gives one filter position of a hash
 WORDS = re.compile(r"\w+")
 WINDOWS = "id bigint, position int, seed bigint, words binary"
 
@@ -31,22 +35,11 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
-def seed_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each seed, a hash of every window of ``words``."""
-    count = len(words) - WINDOW + 1
-    for number, seed in enumerate(SEEDS, 1):
-        total = np.full(count, number, np.uint64)
-        for position, read in enumerate(seed):
-            if read == "1":
-                total = total * np.uint64(0x9E3779B97F4A7C15) + words[position : position + count]
-                total ^= total >> np.uint64(29)
-        yield total
-
-
-def filter_bits(seeds: np.ndarray) -> Iterator[np.ndarray]:
-    """The three filter positions of each hash."""
-    for shift in (0, 20, 40):
-        yield (seeds >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)
+def seed_hashes(windows: np.ndarray) -> np.ndarray:
+    """A hash of every window for each seed: a row per seed, a column per window."""
+    terms = windows.T * FACTORS
+    around = np.concatenate([terms, terms])
+    return terms.sum(axis=0) - sum(around[i : i + WINDOW] for i in IGNORED)
 
 
 def seeded_windows(texts: DataFrame, present: np.ndarray | None = None) -> DataFrame:
@@ -61,17 +54,19 @@ def seeded_windows(texts: DataFrame, present: np.ndarray | None = None) -> DataF
                 words = word_hashes(text.as_py())
                 if len(words) < WINDOW:
                     continue
-                windows = np.lib.stride_tricks.sliding_window_view(words.astype(np.uint32), WINDOW)
-                for seeds in seed_hashes(words):
+                windows = np.lib.stride_tricks.sliding_window_view(words, WINDOW)
+                for start in range(0, len(windows), STRETCH):
+                    some = windows[start : start + STRETCH]
+                    seeds = seed_hashes(some).ravel()
                     at = np.arange(len(seeds))
-                    if present is not None:
-                        for bits in filter_bits(seeds):
-                            bits = bits[at]
-                            at = at[(present[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1]
-                    for some in np.array_split(at, len(at) // 100_000 + 1) if len(at) else ():
+                    for shift in FILTER_SHIFTS if present is not None else ():
+                        bits = seeds[at] >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)
+                        at = at[present[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) == 1]
+                    if len(at):
+                        own = at % len(some)
                         yield pa.RecordBatch.from_arrays([
-                            pa.array([own_id.as_py()] * len(some), pa.int64()), pa.array(some.astype(np.int32)),
-                            pa.array(seeds[some].view(np.int64)), pa.array([w.tobytes() for w in windows[some]], pa.binary()),
+                            pa.array([own_id.as_py()] * len(at), pa.int64()), pa.array((start + own).astype(np.int32)),
+                            pa.array(seeds[at].view(np.int64)), pa.array([w.tobytes() for w in some[own].astype(np.uint32)], pa.binary()),
                         ], names=["id", "position", "seed", "words"])
 
     return texts.mapInArrow(cut, WINDOWS)
@@ -79,7 +74,7 @@ def seeded_windows(texts: DataFrame, present: np.ndarray | None = None) -> DataF
 
 def hash_filter(seeded: DataFrame) -> np.ndarray:
     """A Bloom filter of the column ``seed``: always ``FILTER_BITS`` bits, whatever the table's size."""
-    bits = F.explode(F.array(*[F.shiftrightunsigned("seed", s).bitwiseAND(FILTER_BITS - 1) for s in (0, 20, 40)]))
+    bits = F.explode(F.array(*[F.shiftrightunsigned("seed", s).bitwiseAND(FILTER_BITS - 1) for s in FILTER_SHIFTS]))
     words = seeded.select(bits.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS INT))")).alias("bits")).toPandas()
     out = np.zeros(FILTER_BITS // 64, np.uint64)
@@ -93,6 +88,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_equal: int = 11)
     Words are compared in lower case, without punctuation.  Columns: doc_id, item_ids (sorted),
     leaked_windows, first_word and last_word (positions in the document).  Documents without a
     leak have no row; neither have texts that are null or shorter than a window, on either side.
+    No such window is missed if ``min_equal`` is 11 or more; with less, some are.
     Rows that repeat a doc_id, null included, are reported together.
 
     Documents are hashed where they are read.  A filter of fixed size holds the benchmark's

@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.llm.files import stored
 from pulseboard.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -32,14 +33,15 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(url, F.lit(""))), F.lit(r"[\p{L}-]{2,}"), F.lit(0)))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_pages: int = 20, min_confidence: float = 0.6,
-               max_rules: int = 10_000) -> list[tuple[frozenset[str], float]]:
+def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_pages: int = 20, min_confidence: float = 0.6) -> list[tuple[frozenset[str], float]]:
     """Token sets that mark bad pages, with their confidence, from the columns ``url`` and ``bad``.
 
     FP-growth finds the token sets that occur with the label on at least ``min_support`` of
     the pages and on ``min_pages`` pages; those whose pages are bad less often than
-    ``min_confidence`` are dropped.  The ``max_rules`` most confident rules are returned, so the
-    result is bounded.  Pages with a null label teach nothing; without labels there are no rules.
+    ``min_confidence`` are dropped.  So is a rule that with a token less is at least as confident: the
+    shorter one fits all its URLs, so verdicts and confidences stay the same, and of the many sets of
+    tokens that all URLs of a site share only single tokens remain.
+    Pages with a null label teach nothing; without labels there are no rules.
     """
     known = labelled.where(F.col("bad").isNotNull())
     items = url_tokens(F.col("url"))
@@ -49,9 +51,13 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_pages: int =
         return []
     support = max(min_support, min_pages / pages)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == BAD)
-    best = rules.orderBy(F.desc("confidence"), F.desc("support"), "antecedent").limit(max_rules)
-    return [(frozenset(r.antecedent), r.confidence) for r in best.select("antecedent", "confidence").collect()]
+    found = model.associationRules.where(F.col("consequent")[0] == BAD)
+    rules = stored(found.select(F.array_sort("antecedent").alias("tokens"), "confidence"), "url_rules")
+    shorter = rules.select(F.col("tokens").alias("longer"), F.col("confidence").alias("reached"),
+                           F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))).alias("tokens"))
+    needless = shorter.join(rules, "tokens").where("confidence >= reached").select(F.col("longer").alias("tokens"))
+    needed = rules.join(needless, "tokens", "left_anti")
+    return [(frozenset(r.tokens), r.confidence) for r in needed.collect()]
 
 
 def judge_urls(pages: DataFrame, listed: dict[str, str], mined: list[tuple[frozenset[str], float]]) -> DataFrame:

@@ -59,3 +59,13 @@ def test_mined_rules_block_token_combinations(spark):
     pages = spark.createDataFrame([(1, "http://cheap.example/bets/99"), (2, "http://cheap.example/news/99"), (3, None)], "page_id int, url string")
     assert [r.verdict for r in judge_urls(pages, {}, rules).orderBy("page_id").collect()] == ["block", "allow", "allow"]
     assert mine_rules(spark.createDataFrame([], "url string, bad boolean")) == []
+
+
+def test_many_shared_tokens_leave_room_for_other_rules(spark):
+    # The 14 words of the first site make 16,383 token sets, all of them surely bad.
+    shared = "/".join(f"w-{letter}" for letter in "abcdefghijklmn")
+    rows = [(f"{shared}/{i}", True) for i in range(30)] + [(f"fine/extra/{i}", False) for i in range(30)]
+    rows += [(f"small/extra/{i}" if i < 20 else f"small/{i}", i < 24) for i in range(30)]
+    rules = mine_rules(spark.createDataFrame(rows, "url string, bad boolean"))
+    assert dict(rules) == {frozenset([f"w-{letter}"]): 1.0 for letter in "abcdefghijklmn"} | {
+        frozenset(["small"]): 0.8, frozenset(["small", "extra"]): 1.0}

@@ -2,8 +2,8 @@
 
 ``STAGES`` lists the steps in order.  Each takes the session, the documents that the step before
 it kept and the folder of tables, and returns documents with the columns they came with; the last
-returns what the token files hold.  Documents without a doc_id cannot be named by a
-decision and pass the steps that remove documents by id.
+returns what the token files hold.  Near-duplicates and leaks are decided for each row, also where
+rows share a doc_id or have none.
 """
 
 from __future__ import annotations
@@ -26,19 +26,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity(F.col("text"), lexicon) < 0.5)
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """Add ``__name``, the doc_id and a digest of the text: rows that share a doc_id, or have none, are told apart.
+
+    Names without a doc_id come last in order.  They are never null, and nulls inside them are equal.
+    """
+    digest = F.unhex(F.sha2("text", 256))
+    return docs.withColumn("__name", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), digest.alias("digest")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates, once."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__other"))
-    kept = docs.join(others, F.col("doc_id") == F.col("__other"), "left_anti")
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("__unnamed", unnamed).dropDuplicates(["doc_id", "__unnamed"]).drop("__unnamed")
+    docs = named(docs)
+    groups = near_duplicates(docs.select(F.col("__name").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__name"))
+    return docs.join(others, "__name", "left_anti").dropDuplicates(["__name"]).drop("__name")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that contain passages of the benchmark."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("__leaked"))
-    return docs.join(leaks, F.col("doc_id") == F.col("__leaked"), "left_anti")
+    docs = named(docs)
+    leaks = find_leaks(docs.select(F.col("__name").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias("__name")), "__name", "left_anti").drop("__name")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

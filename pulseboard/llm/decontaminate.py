@@ -27,7 +27,6 @@ STRETCH = 1 << 13  # windows hashed at a time
 FILTER_BITS = 1 << 24
 FILTER_SHIFTS = (0, 20, 40)  # each gives one filter position of a hash
 WORDS = re.compile(r"\w+")
-WINDOWS = "id bigint, position int, seed bigint, words binary"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -50,7 +49,7 @@ def seeded_windows(texts: DataFrame, present: np.ndarray | None = None) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own_id, text in zip(batch["id"], batch["text"], strict=True):
+            for row, text in enumerate(batch["text"]):
                 words = word_hashes(text.as_py())
                 if len(words) < WINDOW:
                     continue
@@ -65,11 +64,11 @@ def seeded_windows(texts: DataFrame, present: np.ndarray | None = None) -> DataF
                     if len(at):
                         own = at % len(some)
                         yield pa.RecordBatch.from_arrays([
-                            pa.array([own_id.as_py()] * len(at), pa.int64()), pa.array((start + own).astype(np.int32)),
+                            batch["id"].take(pa.array(np.full(len(at), row))), pa.array((start + own).astype(np.int32)),
                             pa.array(seeds[at].view(np.int64)), pa.array([w.tobytes() for w in some[own].astype(np.uint32)], pa.binary()),
                         ], names=["id", "position", "seed", "words"])
 
-    return texts.mapInArrow(cut, WINDOWS)
+    return texts.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, position int, seed bigint, words binary")
 
 
 def hash_filter(seeded: DataFrame) -> np.ndarray:
@@ -89,7 +88,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_equal: int = 11)
     leaked_windows, first_word and last_word (positions in the document).  Documents without a
     leak have no row; neither have texts that are null or shorter than a window, on either side.
     No such window is missed if ``min_equal`` is 11 or more; with less, some are.
-    Rows that repeat a doc_id, null included, are reported together.
+    Rows that repeat a doc_id, null included, are reported together; it can be of any type.
 
     Documents are hashed where they are read.  A filter of fixed size holds the benchmark's
     hashes, so only windows that probably match are shuffled, however large the benchmark is.
@@ -97,7 +96,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_equal: int = 11)
     items = seeded_windows(benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text"))
     # Items often share their wording; equal windows are searched once.
     items = items.groupBy("seed", F.col("words").alias("item_words")).agg(F.sort_array(F.collect_set("id")).alias("item_ids"))
-    found = seeded_windows(documents.select(F.col("doc_id").cast("bigint").alias("id"), "text"), hash_filter(items))
+    found = seeded_windows(documents.select(F.col("doc_id").alias("id"), "text"), hash_filter(items))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +105,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_equal: int = 11)
             yield batch.select(["id", "position", "item_ids"]).filter(pa.array(equal))
 
     leaks = found.join(items, "seed").select("id", "position", "words", "item_words", "item_ids").mapInArrow(
-        verify, "id bigint, position int, item_ids array<bigint>")
+        verify, f"id {found.schema['id'].dataType.simpleString()}, position int, item_ids array<bigint>")
     windows = leaks.groupBy("id", "position").agg(F.flatten(F.collect_set("item_ids")).alias("item_ids"))
     return windows.groupBy(F.col("id").alias("doc_id")).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),

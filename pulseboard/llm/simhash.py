@@ -46,8 +46,8 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
             found = [fingerprint(text.as_py() or b"", shingle_words) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.int64())], names=["doc_id", "fingerprint"])
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(hashed, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, fingerprint bigint")
 
 
 def _bits(value: Column, start: int, width: int) -> Column:
@@ -91,7 +91,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     """Columns doc_id, fingerprint and component_id for every row of ``documents``.
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits, and a component is
-    everything that links reach; its id is its smallest doc_id.  Texts without words have equal
+    everything that links reach; its id is its smallest doc_id, which can be of any type with an order.  Texts without words have equal
     fingerprints and are linked like any other.  Rows with a null doc_id are linked too, but
     don't name a component; one without any doc_id has a null id.
 

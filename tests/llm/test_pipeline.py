@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, drop_leaked, drop_near_duplicates
 
 INSULT = "zagwit"  # an invented insult
 
@@ -30,3 +30,15 @@ def test_each_stage_passes_on_what_it_keeps(spark, scratch_dir):
     assert kept["decontamination"] == sorted([*clean, 402, None], key=str)
     assert set(kept["source_mix"]) <= set(kept["decontamination"]) and len(kept["source_mix"]) > 100
     assert kept["token_files"] == kept["source_mix"]
+
+
+def test_rows_that_share_an_id_or_have_none_meet_their_own_decision(spark, scratch_dir):
+    draw = random.Random(6)
+    first, second, third, fourth, item = (" ".join("".join(draw.choices("aeioulmnrst", k=5)) for _ in range(50)) for _ in range(5))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(1, first), (2, first), (2, second), (2, item), (None, first), (None, third), (None, third), (None, fourth), (None, f"{item} {fourth}"), (3, None)]
+    unique = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), scratch_dir)
+    kept = [(1, first), (2, second), (2, item), (None, third), (None, fourth), (None, f"{item} {fourth}"), (3, None)]
+    assert sorted(map(tuple, unique.collect()), key=str) == sorted(kept, key=str)
+    clean = drop_leaked(spark, spark.createDataFrame(kept, "doc_id bigint, text string"), scratch_dir)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([r for r in kept if item not in (r[1] or "")], key=str)

@@ -2,7 +2,7 @@
 
 Texts are cut into windows of 13 words.  Spaced seeds hash a window by some of its positions
 only, so a word replaced at an ignored position leaves the hash as it was.  Windows of documents
-and benchmark items that share a hash are compared word by word.
+and benchmark items that share a hash are compared word by word.  Shorter items are one window.
 """
 
 from __future__ import annotations
@@ -35,15 +35,21 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 
 def seed_hashes(windows: np.ndarray) -> np.ndarray:
-    """A hash of every window for each seed: a row per seed, a column per window."""
-    terms = windows.T * FACTORS
+    """A hash of every window for each seed: a row per seed, a column per window.
+
+    Windows of fewer than 13 words have one hash, of all their words.
+    """
+    terms = windows.T * FACTORS[: windows.shape[1]]
+    if len(terms) < WINDOW:
+        return terms.sum(axis=0)
     around = np.concatenate([terms, terms])
     return terms.sum(axis=0) - sum(around[i : i + WINDOW] for i in IGNORED)
 
 
-def seeded_windows(texts: DataFrame, present: np.ndarray | None = None) -> DataFrame:
+def seeded_windows(texts: DataFrame, present: np.ndarray | None = None, sizes: list[int] | None = None) -> DataFrame:
     """A row for each seed and window of the columns ``id`` and ``text``.
 
+    Windows have each of the ``sizes``, in words; without them 13, or all words of a shorter text.
     With ``present``, a filter of known hashes, windows whose hash it does not hold are left out.
     """
 
@@ -51,11 +57,10 @@ def seeded_windows(texts: DataFrame, present: np.ndarray | None = None) -> DataF
         for batch in batches:
             for row, text in enumerate(batch["text"]):
                 words = word_hashes(text.as_py())
-                if len(words) < WINDOW:
-                    continue
-                windows = np.lib.stride_tricks.sliding_window_view(words, WINDOW)
-                for start in range(0, len(windows), STRETCH):
-                    some = windows[start : start + STRETCH]
+                cuts = [(size, start) for size in sizes or [min(len(words), WINDOW)] if size
+                        for start in range(0, len(words) - size + 1, STRETCH)]
+                for size, start in cuts:
+                    some = np.lib.stride_tricks.sliding_window_view(words[start : start + STRETCH + size - 1], size)
                     seeds = seed_hashes(some).ravel()
                     at = np.arange(len(seeds))
                     for shift in FILTER_SHIFTS if present is not None else ():
@@ -86,7 +91,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_equal: int = 11)
 
     Words are compared in lower case, without punctuation.  Columns: doc_id, item_ids (sorted),
     leaked_windows, first_word and last_word (positions in the document).  Documents without a
-    leak have no row; neither have texts that are null or shorter than a window, on either side.
+    leak have no row.  Items of fewer than 13 words are found where a document holds all of them in a row.
     No such window is missed if ``min_equal`` is 11 or more; with less, some are.
     Rows that repeat a doc_id, null included, are reported together; it can be of any type.
 
@@ -96,22 +101,26 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_equal: int = 11)
     items = seeded_windows(benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text"))
     # Items often share their wording; equal windows are searched once.
     items = items.groupBy("seed", F.col("words").alias("item_words")).agg(F.sort_array(F.collect_set("id")).alias("item_ids"))
-    found = seeded_windows(documents.select(F.col("doc_id").alias("id"), "text"), hash_filter(items))
+    sizes = [r.size for r in items.select((F.length("item_words") / 4).cast("int").alias("size")).distinct().collect()]
+    found = seeded_windows(documents.select(F.col("doc_id").alias("id"), "text"), hash_filter(items), sizes or [WINDOW])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ours, theirs = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, WINDOW) for c in ("words", "item_words"))
-            equal = (ours == theirs).sum(axis=1) >= min_equal
-            yield batch.select(["id", "position", "item_ids"]).filter(pa.array(equal))
-
-    leaks = found.join(items, "seed").select("id", "position", "words", "item_words", "item_ids").mapInArrow(
-        verify, f"id {found.schema['id'].dataType.simpleString()}, position int, item_ids array<bigint>")
-    windows = leaks.groupBy("id", "position").agg(F.flatten(F.collect_set("item_ids")).alias("item_ids"))
+            ours, theirs = (np.frombuffer(b"".join(w.ljust(4 * WINDOW, b"\0") for w in batch[c].to_pylist()), np.uint32).reshape(-1, WINDOW)
+                            for c in ("words", "item_words"))
+            whole = batch["last"].to_numpy() - batch["position"].to_numpy() + 1 < WINDOW
+            equal = (ours == theirs).sum(axis=1) >= np.where(whole, WINDOW, min_equal)
+            yield batch.select(["id", "position", "last", "item_ids"]).filter(pa.array(equal))
+
+    last = (F.col("position") + F.length("words") / 4 - 1).cast("int").alias("last")
+    leaks = found.join(items, "seed").select("id", "position", last, "words", "item_words", "item_ids").mapInArrow(
+        verify, f"id {found.schema['id'].dataType.simpleString()}, position int, last int, item_ids array<bigint>")
+    windows = leaks.groupBy("id", "position").agg(F.flatten(F.collect_set("item_ids")).alias("item_ids"), F.max("last").alias("last"))
     return windows.groupBy(F.col("id").alias("doc_id")).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         F.count(F.lit(1)).alias("leaked_windows"),
         F.min("position").alias("first_word"),
-        (F.max("position") + WINDOW - 1).alias("last_word"),
+        F.max("last").alias("last_word"),
     )
 
 

@@ -13,7 +13,7 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -22,10 +22,11 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from pulseboard.llm.bpe import FragmentEncoder
 from pulseboard.llm.files import one_task_per_file, open_file, write_file
+from pulseboard.llm.workers import kept_by_workers
 from pulseboard.session import new_run_dir
 from pulseboard.sources.tables import read_table
 
@@ -34,43 +35,9 @@ INDEX_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY, ENTRY_BYTES = "<III", 12  # compressed size, decompressed size, checksum
 FOOTER, FOOTER_BYTES = "<IBI", 9  # number of frames, flags, magic number
 CHECKSUMS = 0x80  # the footer's flag for entries with checksums
-KNOWN_AT_MOST = 500_000  # words whose ids a task keeps when it goes on to further texts
-STRETCH = 1 << 21
 FILES = "number int, file string, documents bigint, tokens bigint"
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of the words seen.
-
-    It fits tokenizers that drop white space, for which the ids of a text are those of its words.
-    """
-
-    def __init__(self, tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; new words are encoded together for about ``STRETCH`` characters of text."""
-        held, size = [], 0
-        for text in texts:
-            held.append((text or "").replace("\n", " ").split(" "))
-            size += len(text or "")
-            if size > STRETCH:
-                yield from self._encode(held)
-                held, size = [], 0
-        yield from self._encode(held)
-
-    def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if len(self.known) > KNOWN_AT_MOST:
-            self.known.clear()
-        if new := list(set().union(*texts).difference(self.known)):
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        for words in texts:
-            yield b"".join(map(self.known.__getitem__, words))
-
-
 def _skippable(magic: int, content: bytes) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
@@ -145,17 +112,17 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
     A null text counts as empty and a null id comes first; documents that share an id are ordered
     by text.  Each task writes one file.  ``folder/list`` is a table of the finished files.
     """
-    tokenizer, run = Path(tokenizer_file).read_text(encoding="utf-8"), uuid.uuid4().hex[:12]
+    encoder = kept_by_workers(documents.sparkSession, FragmentEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+    run = uuid.uuid4().hex[:12]
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, index = TaskContext.get().partitionId(), []
-        encoder = WordEncoder(tokenizer)
 
         def contents() -> Iterator[bytes]:
             for batch in batches:
                 texts = (text.as_py() for text in batch["text"])
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts), strict=True):
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder().encode(texts), strict=True):
                     index.append((doc_id, len(ids) // 4 + 1))
                     yield ids + end
 

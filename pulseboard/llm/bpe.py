@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 from pulseboard.llm.workers import kept_by_workers
 from pulseboard.sources.tables import read_table
 
-KNOWN_AT_MOST = 250_000  # recent words, as many older ones and twice as many parts of words whose ids are kept
+KNOWN_AT_MOST = 500_000  # recent words, and as many older ones, whose ids are kept
 LONG_WORD = 200  # characters from which on a word's ids are not kept
 STRETCH = 1 << 21  # characters of text whose new words are encoded together
 CUT, WORD_END = "\x01", "\x00"  # marks that byte-level text doesn't hold
@@ -64,19 +66,20 @@ class FragmentEncoder:
         inner = model | {"end_of_word_suffix": None}
         self.inner = Tokenizer.from_str(json.dumps(content | {"model": inner, "added_tokens": []})).model
         self.joined = side_by_side(t.removesuffix(model["end_of_word_suffix"]) for t in model["vocab"])
-        self.parts_of = regex.compile(split["pattern"]["Regex"]).findall
+        self.words_of = regex.compile(split["pattern"]["Regex"]).findall
         self.special = [t["content"] for t in content["added_tokens"]]
         self.alphabet = dict(enumerate(byte_alphabet()))
-        self.usual: dict[str, bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.seen: set[str] = set()  # characters, of which some split or lower-case otherwise here than in the library
+        self.split_apart: set[str] = set()
+        self.lower_apart: set[str] = set()
+        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text (null: none) as little-endian unsigned 32-bit integers."""
         held, size = [], 0
         for text in texts:
-            held.append((text or "").replace("\n", " ").split(" "))
+            held.append(self._words(text or ""))
             size += len(text or "")
             if size > STRETCH:
                 yield from self._encode(held)
@@ -84,55 +87,65 @@ class FragmentEncoder:
         yield from self._encode(held)
 
     def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if len(self.words) > KNOWN_AT_MOST:
-            self.words, self.older = {}, self.words
-        new = set().union(*texts).difference(self.words)
-        back = new.intersection(self.older)
-        self.words.update(zip(back, map(self.older.__getitem__, back), strict=True))
-        new = list(new.difference(back))
-        found = dict(zip(new, self._encode_words(new), strict=True))
-        self.words.update((word, ids) for word, ids in found.items() if len(word) < LONG_WORD)
-        long = {word: ids for word, ids in found.items() if len(word) >= LONG_WORD}
+        if len(self.known) > KNOWN_AT_MOST:
+            self.known, self.older = {}, self.known
+        new = self._unknown(set().union(*texts))
+        odd = [w for w in new if w.startswith(WORD_END)]
+        words = [w for w in new if not w.startswith(WORD_END)]
+        parts = list(map(self.words_of, words))
+        self._learn(self._unknown(set().union(*parts)))
+        self.known.update((word, b"".join(map(self.known.__getitem__, p))) for word, p in zip(words, parts, strict=True) if len(p) != 1 or p[0] != word)
+        self.known.update((w, _packed(self.whole.encode(w[1:], add_special_tokens=False).ids)) for w in odd)
         for words in texts:
-            yield b"".join([self.words[w] if len(w) < LONG_WORD else long[w] for w in words] if long else map(self.words.__getitem__, words))
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        unusual = {c for c in set().union(*words) if not self._is_usual(c)}
-        odd = {w for w in words if not unusual.isdisjoint(w) or any(s in w for s in self.special)}
-        plain = self.whole.normalizer.normalize_str(WORD_END.join([w for w in words if w not in odd])).split(WORD_END)
-        split = list(map(self.parts_of, plain))
-        if len(self.parts) > 2 * KNOWN_AT_MOST:
-            self.parts.clear()
-        self._encode_parts(list(set().union(*split).difference(self.parts)))
-        ids = iter(split)
-        for word in words:
-            if word in odd:
-                yield np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            else:
-                yield b"".join(map(self.parts.__getitem__, next(ids)))
-
-    def _is_usual(self, char: str) -> bool:
-        """Whether the split pattern treats a character here as it does in the library, which may know another Unicode version."""
-        if char not in self.usual:
-            probe = f"a{char}!"
-            spans = [span for _, span in self.whole.pre_tokenizer.pre_tokenize_str(probe)]
-            starts = np.cumsum([0, *map(len, self.parts_of(probe))]).tolist()
-            same = [b - a for a, b in spans] == [b - a for a, b in pairwise(starts)]
-            self.usual[char] = same and char != WORD_END
-        return self.usual[char]
-
-    def _encode_parts(self, parts: list[str]) -> None:
-        """Cut new parts of words where no token joins two bytes, and encode the fragments."""
-        if not parts:
+            yield b"".join(map(self.known.__getitem__, words))
+        for word in [w for w in {*new, *chain.from_iterable(parts)} if len(w) > LONG_WORD]:
+            del self.known[word]
+
+    def _unknown(self, words: set[str]) -> list[str]:
+        """Those of the words that were not met lately."""
+        new = words.difference(self.known)
+        back = new.intersection(self.older)
+        self.known.update(zip(back, map(self.older.__getitem__, back), strict=True))
+        return list(new.difference(back))
+
+    def _words(self, text: str) -> list[str]:
+        """The stretches of a text between spaces, in lower case; odd ones, for the library to encode, begin with a mark."""
+        chars = set(text)
+        for char in chars.difference(self.seen):
+            self._classify(char)
+        if chars.isdisjoint(self.split_apart) and not any(s in text for s in self.special):
+            plain = chars.isdisjoint(self.lower_apart) and is_normalized("NFC", text)
+            return (text.lower() if plain else self.whole.normalizer.normalize_str(text)).replace("\n", " ").split(" ")
+        stretches = text.replace("\n", " ").split(" ")
+        if len(stretches) == 1:
+            return [WORD_END + text]
+        return [word for stretch in stretches for word in self._words(stretch)]
+
+    def _classify(self, char: str) -> None:
+        """The library may know another version of Unicode: find out whether it treats a character alike."""
+        self.seen.add(char)
+        probe = f"a{char}!"
+        found = [(m.start(), m.end()) for m in self.words_of.__self__.finditer(probe)]
+        if char == WORD_END or found != [span for _, span in self.whole.pre_tokenizer.pre_tokenize_str(probe)]:
+            self.split_apart.add(char)
+        if char == "Σ" or not char.isspace() and char.lower() != self.whole.normalizer.normalize_str(char):
+            self.lower_apart.add(char)  # the lower case of a sigma depends on what follows
+
+    def _learn(self, words: list[str]) -> None:
+        """Cut new words where no token joins two bytes, and encode the fragments."""
+        if not words:
             return
-        text = WORD_END.join(p if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(self.alphabet) for p in parts)
+        text = WORD_END.join([w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.alphabet) for w in words])
         codes = np.frombuffer(text.encode("utf-16-le"), "<u2")
         cuts = ~self.joined[codes[:-1], codes[1:]] & (codes[:-1] > 0) & (codes[1:] > 0)
-        marked = CUT.join(text[a:b] for a, b in pairwise([0, *(np.flatnonzero(cuts) + 1).tolist(), len(text)]))
-        for part, fragments in zip(parts, marked.split(WORD_END), strict=True):
+        marked = CUT.join([text[a:b] for a, b in pairwise([0, *(np.flatnonzero(cuts) + 1).tolist(), len(text)])])
+        for word, fragments in zip(words, marked.split(WORD_END), strict=True):
             *inner, last = fragments.split(CUT)
-            tokens = [t.id for f in inner for t in self.inner.tokenize(f)] + [t.id for t in self.last.tokenize(last)]
-            self.parts[part] = np.array(tokens, "<u4").tobytes()
+            self.known[word] = _packed([t.id for f in inner for t in self.inner.tokenize(f)] + [t.id for t in self.last.tokenize(last)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Decoder:

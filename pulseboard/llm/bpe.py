@@ -89,15 +89,17 @@ class FragmentEncoder:
     def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
         if len(self.known) > KNOWN_AT_MOST:
             self.known, self.older = {}, self.known
-        new = self._unknown(set().union(*texts))
+        distinct = list(set().union(*texts))
+        new = self._unknown(set(distinct))
         odd = [w for w in new if w.startswith(WORD_END)]
         words = [w for w in new if not w.startswith(WORD_END)]
         parts = list(map(self.words_of, words))
         self._learn(self._unknown(set().union(*parts)))
         self.known.update((word, b"".join(map(self.known.__getitem__, p))) for word, p in zip(words, parts, strict=True) if len(p) != 1 or p[0] != word)
         self.known.update((w, _packed(self.whole.encode(w[1:], add_special_tokens=False).ids)) for w in odd)
+        near = dict(zip(distinct, map(self.known.__getitem__, distinct), strict=True))  # small enough for the processor's cache
         for words in texts:
-            yield b"".join(map(self.known.__getitem__, words))
+            yield b"".join(map(near.__getitem__, words))
         for word in [w for w in {*new, *chain.from_iterable(parts)} if len(w) > LONG_WORD]:
             del self.known[word]
 

@@ -79,3 +79,30 @@ def array_size_member(doc: Column, name: str) -> Column:
 def object_keys(doc: Column) -> Column:
     """Top-level member names of an object variant."""
     return F.map_keys(F.try_variant_get(doc, "$", "map<string,variant>"))
+
+
+def without_text_members(text: Column, names: list[str]) -> Column:
+    """The text of a JSON object without its top-level members called ``names`` that hold a string or null.
+
+    All else keeps its text: other numbers of digits, repeated names and nested members stay as they
+    are.  ``text`` must be valid JSON.  Names spelled with escapes count as other names."""
+    value = r'"(?:[^"\\]++|\\.)*+"'
+    # Valid JSON holds no raw control characters, so one can mark where such members begin and end, at any depth.
+    member = rf'((?:,\s*)?(?<=[\{{,\s])"(?:{"|".join(names)})"\s*:\s*(?:{value}|null))'
+    pieces = F.split(F.regexp_replace(text, member, "\x01$1\x01"), "\x01")
+    numbered = F.transform(pieces, lambda p, i: F.struct(p.alias("text"), (i % 2 == 1).alias("marked")))
+
+    def depth(piece: Column) -> Column:
+        bare = F.regexp_replace(piece, value, "")
+        return F.length(F.translate(bare, "}]", "")) - F.length(F.translate(bare, "{[", ""))
+
+    def step(state: Column, piece: Column) -> Column:
+        drop = piece["marked"] & (state["depth"] == 1)
+        # Behind a first member that was left out, the next comma goes too.
+        rest = F.when(state["first"] & ~piece["marked"], F.regexp_replace(piece["text"], r"^\s*,\s*", "")).otherwise(piece["text"])
+        return F.struct(F.when(drop, state["text"]).otherwise(F.concat(state["text"], rest)).alias("text"),
+                        F.when(piece["marked"], state["depth"]).otherwise(state["depth"] + depth(piece["text"])).alias("depth"),
+                        (state["first"] & (drop | (F.trim(piece["text"]) == "")) | drop & ~piece["text"].startswith(",")).alias("first"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"), F.lit(False).alias("first"))
+    return F.aggregate(numbered, start, step, lambda s: s["text"])

@@ -242,7 +242,7 @@ def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and partitions of every micro-batch of the event stream."""
     run = new_run_dir(spark, "batch_stats")
     J.start_batch_stats(_event_stream(spark, data_dir), f"{run}/stats", f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema("batch_id bigint, records bigint, partitions bigint").parquet(f"{run}/stats")
+    return spark.read.parquet(f"{run}/stats").select("batch_id", "records", "partitions")
 
 
 def deliver_messages(spark: SparkSession, data_dir: str, transport_factory=None, log: str | None = None) -> DataFrame:
@@ -282,8 +282,9 @@ def merge_and_write_keyed_store(spark: SparkSession, data_dir: str, out_path: st
 
 
 # What the jobs write, in SQL for DuckDB over the same tables.
-ARCHIVED_EVENTS_SQL = "WITH " + EVENT_RECORDS_CTE + """
-SELECT "partition", "offset", event_time AS "timestamp", language, nation, t AS payload,
+ARCHIVED_EVENTS_SQL = "WITH " + EVENT_RECORDS_CTE + r"""
+SELECT "partition", "offset", event_time AS "timestamp", language, nation,
+       regexp_replace(t, ',\s*"(timestamp|language|nation)":\s*("[^"]*"|null)|"(timestamp|language|nation)":\s*("[^"]*"|null),\s*', '', 'g') AS payload,
        CAST(timezone('UTC', event_time) AS DATE) AS event_date
 FROM events WHERE reason IS NULL
 """

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseboard.functions.instants import utc_date
 from pulseboard.functions.envelope import key_id, lenient_text
+from pulseboard.functions.json_doc import without_text_members
 from pulseboard.operators import keyed as K
 from pulseboard.operators import notify as N
 from pulseboard.operators import parsing as P
@@ -76,10 +77,12 @@ def start_audit_log(records: DataFrame, audit_path: str, checkpoint: str, availa
 
 
 def accepted_rows(parsed: DataFrame, day: Column | None = None) -> DataFrame:
-    """Rows of the archive from parsed records.  ``day`` is the UTC date of the event time, if it is known."""
+    """Rows of the archive from parsed records: ``payload`` is the event's text without the fields that have a
+    column of their own.  ``day`` is the UTC date of the event time, if it is known."""
+    payload = without_text_members(F.col("value").cast("string"), ["timestamp", "language", "nation"])
     return parsed.where(F.col("accepted")).select(
         "partition", "offset", F.col("event_time").alias("timestamp"), "language", "nation",
-        F.col("value").cast("string").alias("payload"), (utc_date(F.col("event_time")) if day is None else day).alias("event_date"))
+        payload.alias("payload"), (utc_date(F.col("event_time")) if day is None else day).alias("event_date"))
 
 
 def refused_rows(parsed: DataFrame, day: Column | None = None) -> DataFrame:

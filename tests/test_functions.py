@@ -133,3 +133,22 @@ def test_line_ends_repeated_names_and_bad_escapes(spark):
     assert [r[0] for r in cut] == [["a", "", "\n"], ["a"]]
     text = F.lit('{"x":{"mails_group":["\\q"]},"mails_group":["a@b.c"]}')
     assert df.select(recipients_json(text)).first()[0] == ["a@b.c"]
+
+
+def test_members_with_columns_leave_the_text(spark):
+    # Made-up objects: only top-level strings and nulls go, all other text stays as it was.
+    from pulseboard.functions.json_doc import without_text_members
+    cases = {
+        '{"id":1}': '{"id":1}',
+        '{"timestamp":"x"}': '{}',
+        '{"timestamp":"x","language":null , "nation": "é\\"}"}': '{ }',
+        '{ "timestamp" : "x" , "id":12345678901234567890123, "language":"Go"}': '{ "id":12345678901234567890123}',
+        '{"n":1.50,"language":5,"nation":["x"],"timestamp":"t"}': '{"n":1.50,"language":5,"nation":["x"]}',
+        '{"repo":{"language":"C","x":[{"nation":null}]},"language":"C","a":1,"a":2}': '{"repo":{"language":"C","x":[{"nation":null}]},"a":1,"a":2}',
+        '{"note":"{,\\"language\\":\\"C\\"","nation":"I","z":"[{"}': '{"note":"{,\\"language\\":\\"C\\"","z":"[{"}',
+        '{"language":"language","nation":{"language":"q"},"timestamp":"t","k":"timestamp"}': '{"nation":{"language":"q"},"k":"timestamp"}',
+        '{"m":"' + "long " * 20_000 + '","language":"C"}': '{"m":"' + "long " * 20_000 + '"}',
+    }
+    rows = spark.createDataFrame(list(cases.items()), "text string, expected string")
+    for row in rows.withColumn("found", without_text_members(F.col("text"), ["timestamp", "language", "nation"])).collect():
+        assert row.found == row.expected

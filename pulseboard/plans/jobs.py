@@ -28,6 +28,7 @@ from pulseboard.sources.tables import read_table, table_path
 from pulseboard.sources.topic import (RECORD_COLUMNS, RECORD_KEY, RECORD_SCHEMA, advance_commits, committed_positions, distinct_records, from_commits,
                                       read_records, read_records_stream)
 from pulseboard.streaming import jobs as J
+from pulseboard.streaming.consumed import consumed_ranges, each_record_once
 
 EVENT_TOPIC = "forge.events.raw"
 KEYED_TOPIC = "forge.rows.keyed"
@@ -76,6 +77,16 @@ def relay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/relayed")
 
 
+def consumed_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay the event topic in batches, each record once however late its copy lands, and
+    return the offset ranges consumed: gaps between them are lost records."""
+    run = new_run_dir(spark, "consumed_offset_ranges")
+    work = each_record_once(lambda df, bid: write_batch(J.relayed(df), f"{run}/relayed", bid), f"{run}/consumed")
+    (_event_stream(spark, data_dir).writeStream.option("checkpointLocation", f"{run}/checkpoint")
+     .trigger(availableNow=True).foreachBatch(work).start().awaitTermination())
+    return consumed_ranges(spark, f"{run}/consumed")
+
+
 def ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the event topic (accepted events by date, refusals quarantined)
     and return the archived rows."""

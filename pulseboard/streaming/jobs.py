@@ -1,9 +1,10 @@
 """Long-running jobs over the event and keyed topics.
 
-Record de-duplication on a stream keeps only record names as state.  By
-default that state is kept for the life of the query (exact for any lag); with
-``dedupe_within`` it is bounded by a watermark on record time, trading state
-size for dropping records that arrive later than that behind the newest.
+Jobs that write batches drop landed copies by the offset ranges they have consumed
+(``streaming.consumed``), exactly at any lag.  Running counts and the relay's and audit's file
+sinks keep record names as state instead, for the life of the query or, with
+``dedupe_within``, bounded by a watermark on record time: records that arrive later than
+that behind the newest are then dropped.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pulseboard.operators import rankings as R
 from pulseboard.sources.files import committed
 from pulseboard.sources.sinks import write_batch, write_dated_batch
 from pulseboard.sources.topic import RECORD_KEY
+from pulseboard.streaming.consumed import each_record_once
 
 
 def dedupe(records: DataFrame, dedupe_within: str | None = None) -> DataFrame:
@@ -41,6 +43,11 @@ def _start(writer, available_now: bool, processing_time: str | None) -> Streamin
     return writer.start()
 
 
+def consumed_path(checkpoint: str) -> str:
+    """Where a job keeps the offset ranges it has consumed."""
+    return f"{checkpoint.rstrip('/')}/consumed"
+
+
 def relayed(records: DataFrame) -> DataFrame:
     """Relay rows: the source record's name and its key and value, unchanged."""
     return records.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
@@ -105,13 +112,11 @@ def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, quarantine
 
 
 def start_archive_ingest(records: DataFrame, archive_path: str, quarantine_path: str, checkpoint: str,
-                         available_now: bool = True, processing_time: str | None = None,
-                         dedupe_within: str | None = None) -> StreamingQuery:
+                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Archive the event topic: accepted events appended by event date, refused
-    records quarantined, progress in the checkpoint."""
-    rows = dedupe(observe_batches(records), dedupe_within)
-    writer = (rows.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: archive_batch(df, bid, archive_path, quarantine_path)))
+    records quarantined, progress and consumed offset ranges in the checkpoint."""
+    work = each_record_once(lambda df, bid: archive_batch(df, bid, archive_path, quarantine_path), consumed_path(checkpoint))
+    writer = observe_batches(records).writeStream.option("checkpointLocation", checkpoint).foreachBatch(work)
     return _start(writer, available_now, processing_time)
 
 
@@ -168,12 +173,11 @@ def notify_batch(batch: DataFrame, batch_id: int, log_path: str,
 def start_notifier(records: DataFrame, log_path: str, checkpoint: str,
                    transport_factory: Callable[[], object] | None = None, sender: str = N.DEFAULT_SENDER,
                    subject: str = N.DEFAULT_SUBJECT, body: str = N.DEFAULT_BODY,
-                   available_now: bool = True, processing_time: str | None = "2 seconds",
-                   dedupe_within: str | None = None) -> StreamingQuery:
+                   available_now: bool = True, processing_time: str | None = "2 seconds") -> StreamingQuery:
     """Notify every listed collaborator of each record and log each outcome."""
-    rows = messages(dedupe(observe_batches(records), dedupe_within), sender, subject, body)
-    writer = (rows.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: notify_batch(df, bid, log_path, transport_factory)))
+    work = each_record_once(lambda df, bid: notify_batch(messages(df, sender, subject, body), bid, log_path, transport_factory),
+                            consumed_path(checkpoint))
+    writer = observe_batches(records).writeStream.option("checkpointLocation", checkpoint).foreachBatch(work)
     return _start(writer, available_now, processing_time)
 
 

@@ -18,7 +18,7 @@ new records never rewrites rows that did not change and needs no sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.instants import parse_instant
@@ -171,3 +171,45 @@ def version_intervals(versions: DataFrame, store: DataFrame | None = None, **pie
     kept = store.select(*ROW_COLUMNS).join(first_write, "event_id", "left").select(
         *ROW_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to")
     return live.unionByName(kept)
+
+
+# An id's versions folded into one row that further versions can be folded into.  Which version is the
+# newest depends on whether an id's records span partitions, so both candidates are kept.
+_CURRENT = "timestamp: timestamp, language: string, nation: string, written_at: timestamp"
+STORED = ("event_id bigint, versions bigint, first_partition int, last_partition int, "
+          f"by_offset struct<written: boolean, offset: bigint, {_CURRENT}>, "
+          f"by_time struct<written: boolean, record_time: timestamp, partition: int, offset: bigint, {_CURRENT}>")
+
+
+def _state_columns(written: bool, partition: Column, offset: Column, record_time: Column, written_at: Column) -> list[Column]:
+    row = ["timestamp", "language", "nation", written_at.alias("written_at")]
+    flag = F.lit(written).alias("written")
+    return ["event_id", F.lit(1).cast("bigint").alias("versions"), partition.alias("first_partition"), partition.alias("last_partition"),
+            F.struct(flag, offset.alias("offset"), *row).alias("by_offset"),
+            F.struct(flag, record_time.alias("record_time"), partition.alias("partition"), offset.alias("offset"), *row).alias("by_time")]
+
+
+def as_states(versions: DataFrame) -> DataFrame:
+    """Each version as a row of ``STORED``; a record landed twice is one version."""
+    distinct = versions.select(*ROW_COLUMNS, "partition", "offset", "record_time").distinct()
+    return distinct.select(*_state_columns(True, F.col("partition"), F.col("offset"), F.col("record_time"), F.col("record_time")))
+
+
+def stored_states(store: DataFrame) -> DataFrame:
+    """Rows of a store as rows of ``STORED``; they are older than any version."""
+    none = F.lit(None)
+    return store.select(*_state_columns(False, none.cast("int"), none.cast("bigint"), none.cast("timestamp"), F.col("written_at")))
+
+
+def fold_states(states: DataFrame) -> DataFrame:
+    """One row of ``STORED`` per ``event_id``."""
+    return states.groupBy("event_id").agg(
+        F.sum("versions").alias("versions"), F.min("first_partition").alias("first_partition"), F.max("last_partition").alias("last_partition"),
+        F.max("by_offset").alias("by_offset"), F.max("by_time").alias("by_time"))
+
+
+def current_rows(states: DataFrame) -> DataFrame:
+    """The newest version of each row of ``STORED``, with ``written_at`` and the number of ``versions``."""
+    spans = F.coalesce(F.col("first_partition") != F.col("last_partition"), F.lit(False))
+    newest = [F.when(spans, F.col(f"by_time.{c}")).otherwise(F.col(f"by_offset.{c}")).alias(c) for c in ("timestamp", "language", "nation", "written_at")]
+    return states.select("event_id", *newest, "versions")

@@ -23,12 +23,14 @@ from pulseboard.plans.topic_reports import EVENT_RECORDS_CTE
 from pulseboard.session import new_run_dir
 from pulseboard.sources.archive import read_archive, scan_dates
 from pulseboard.sources.files import committed, path_exists
+from pulseboard.sources.keyed_table import compact_keyed_table, start_keyed_table
 from pulseboard.sources.sinks import BATCH_COLUMN, append_table, publish_boards, replace_dates, write_batch
 from pulseboard.sources.tables import read_table, table_path
 from pulseboard.sources.topic import (RECORD_COLUMNS, RECORD_KEY, RECORD_SCHEMA, advance_commits, committed_positions, distinct_records, from_commits,
                                       read_records, read_records_stream)
 from pulseboard.streaming import jobs as J
 from pulseboard.streaming.consumed import consumed_ranges, each_record_once
+from pulseboard.streaming.replay import replay_quarantine
 
 EVENT_TOPIC = "forge.events.raw"
 KEYED_TOPIC = "forge.rows.keyed"
@@ -112,6 +114,32 @@ def ingest_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.read_keyed_table(spark, f"{run}/versions").select(*K.ROW_COLUMNS)
 
 
+def keyed_table_compaction(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Rewrite a keyed table's appended versions as one current row per event_id.
+
+    ``table`` is the location of a table in the form of ``sources.keyed_table``.  By default a new one
+    is begun with the stored rows and brought up to date from the keyed topic first."""
+    if table is None:
+        run = new_run_dir(spark, "keyed_table_compaction")
+        table = f"{run}/table"
+        start_keyed_table(read_table(spark, data_dir, "keyed_store"), table)
+        J.start_keyed_upsert(_keyed_stream(spark, data_dir), f"{table}/versions", f"{run}/quarantine", f"{run}/checkpoint").awaitTermination()
+    return compact_keyed_table(spark, table)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive quarantined events whose producers have repaired them, each once; return those archived in this run.
+
+    ``output`` is the folder of an ``archive`` and its ``quarantine``; by default the event topic is
+    archived to a new one first.  Repairs are read from ``record_repairs``."""
+    if output is None:
+        output = new_run_dir(spark, "quarantine_replay")
+        J.start_archive_ingest(_event_stream(spark, data_dir), f"{output}/archive", f"{output}/quarantine", f"{output}/checkpoint").awaitTermination()
+    repairs = read_table(spark, data_dir, "record_repairs").where(F.col("topic") == EVENT_TOPIC)
+    return replay_quarantine(spark, f"{output}/quarantine", repairs, f"{output}/archive", f"{output}/replays").select(
+        "partition", "offset", "repair_id", "timestamp", "language", "nation", "event_date")
+
+
 def notify_collaborators(spark: SparkSession, data_dir: str, transport_factory=None,
                          sender: str = N.DEFAULT_SENDER) -> DataFrame:
     """Notify every listed collaborator of each event record; return the delivery log."""
@@ -300,6 +328,24 @@ SELECT "partition", "offset", event_time AS "timestamp", language, nation,
 FROM events WHERE reason IS NULL
 """
 
+# The newest version of an id is that of the greatest offset, or of the latest record if they span partitions.
+COMPACTED_KEYED_SQL = "WITH " + KEYED_RECORDS_CTE + """
+SELECT event_id, m."timestamp", m.language, m.nation, m.written_at,
+       (SELECT count(*) FROM keyed_store s WHERE s.event_id = m.event_id) + (SELECT count(*) FROM numbered n WHERE n.event_id = m.event_id) AS versions
+FROM merged m
+"""
+
+# Repairs are parsed like records; their number takes the place of the key.
+REPAIRS = 'SELECT topic, "partition", "offset", repair_id AS key, value, repaired_at AS "timestamp" FROM record_repairs'
+REPLAYED_EVENTS_SQL = f"""
+WITH refused AS (WITH {EVENT_RECORDS_CTE} SELECT topic, "partition", "offset" FROM events WHERE reason IS NOT NULL),
+repaired AS (WITH {EVENT_RECORDS_CTE.replace("topic_records", f"({REPAIRS})")} SELECT * FROM events WHERE reason IS NULL)
+SELECT "partition", "offset", key AS repair_id, event_time AS "timestamp", language, nation,
+       CAST(timezone('UTC', event_time) AS DATE) AS event_date
+FROM repaired JOIN refused USING (topic, "partition", "offset")
+QUALIFY row_number() OVER (PARTITION BY "partition", "offset" ORDER BY key DESC) = 1
+"""
+
 RELAYED_RECORDS_SQL = """
 SELECT DISTINCT "partition" AS source_partition, "offset" AS source_offset, key, value FROM topic_records
 """

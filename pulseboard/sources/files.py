@@ -16,3 +16,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, folder: str) -> bool:
     """True once a Spark write into ``folder`` has committed (``_SUCCESS`` exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers n, ascending, of which ``folder/<prefix><n>`` holds a committed Spark write."""
+    if not path_exists(spark, folder):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    entries = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    names = [e.getPath().getName() for e in entries]
+    return sorted(int(n.removeprefix(prefix)) for n in names if n.startswith(prefix) and committed(spark, f"{folder}/{n}"))

@@ -83,12 +83,12 @@ def start_audit_log(records: DataFrame, audit_path: str, checkpoint: str, availa
     return _start(writer, available_now, processing_time)
 
 
-def accepted_rows(parsed: DataFrame, day: Column | None = None) -> DataFrame:
+def accepted_rows(parsed: DataFrame, day: Column | None = None, extra: list[str] | None = None) -> DataFrame:
     """Rows of the archive from parsed records: ``payload`` is the event's text without the fields that have a
-    column of their own.  ``day`` is the UTC date of the event time, if it is known."""
+    column of their own.  ``day`` is the UTC date of the event time, if it is known; ``extra`` columns are kept."""
     payload = without_text_members(F.col("value").cast("string"), ["timestamp", "language", "nation"])
     return parsed.where(F.col("accepted")).select(
-        "partition", "offset", F.col("event_time").alias("timestamp"), "language", "nation",
+        *(extra or []), "partition", "offset", F.col("event_time").alias("timestamp"), "language", "nation",
         payload.alias("payload"), (utc_date(F.col("event_time")) if day is None else day).alias("event_date"))
 
 
@@ -140,9 +140,9 @@ def start_keyed_upsert(records: DataFrame, versions_path: str, quarantine_path:
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Upsert keyed rows by event_id: versions are appended and the current
     table is their latest per id (``read_keyed_table``).  A record landed twice
-    is the same version twice, so the stream keeps no state."""
-    writer = (observe_batches(records).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: keyed_batch(df, bid, versions_path, quarantine_path)))
+    is one version."""
+    work = each_record_once(lambda df, bid: keyed_batch(df, bid, versions_path, quarantine_path), consumed_path(checkpoint))
+    writer = observe_batches(records).writeStream.option("checkpointLocation", checkpoint).foreachBatch(work)
     return _start(writer, available_now, processing_time)
 
 

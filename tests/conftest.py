@@ -17,7 +17,7 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
     [str(ROOT), str(Path(__file__).resolve().parent), os.environ.get("PYTHONPATH", "")])
 
 
-TABLES = ["topic_records", "keyed_records", "keyed_store", "event_archive", "committed_offsets", "board_ticks"]
+TABLES = ["topic_records", "keyed_records", "keyed_store", "event_archive", "committed_offsets", "board_ticks", "record_repairs"]
 
 
 def data_root() -> Path:

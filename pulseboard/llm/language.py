@@ -16,6 +16,7 @@ from pulseboard.sources.tables import read_table
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 16
 STRETCH = 1 << 20  # characters hashed at a time
+BLOCK = 1 << 13  # rows of the matrix taken at a time
 UNKNOWN = "und"
 
 
@@ -35,14 +36,21 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
                 yield total & np.uint32(BUCKETS - 1)
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = 2_000, max_languages: int = 200) -> tuple[list[str], np.ndarray]:
+def log_likelihoods(buckets: np.ndarray, log_probability: np.ndarray) -> np.ndarray:
+    """The sum of the buckets' rows.  Long texts repeat buckets: each is counted first and looked up once."""
+    if len(buckets) < BLOCK:
+        return log_probability[buckets].sum(axis=0, dtype=np.float64)
+    counts = np.bincount(buckets, minlength=BUCKETS).astype(np.float64)
+    return sum(counts[i : i + BLOCK] @ log_probability[i : i + BLOCK] for i in range(0, BUCKETS, BLOCK))
+
+
+def fit_languages(labelled: DataFrame, rows_per_language: int = 2_000) -> tuple[list[str], np.ndarray]:
     """Languages, and a matrix of log probabilities: a row for each bucket, a column for each language.
 
     Learns from the columns doc_id, text and lang, on a sample of at most about ``rows_per_language``
-    documents of each of the ``max_languages`` most frequent languages.  All languages are held
-    equally likely beforehand.  Without labelled texts there is no language.
+    documents of each language.  All languages are held equally likely beforehand.  Without labelled texts there is no language.
     """
-    sample = labelled_sample(labelled.where(F.col("text").isNotNull()), "lang", rows_per_language, max_languages)
+    sample = labelled_sample(labelled.where(F.col("text").isNotNull()), "lang", rows_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -77,7 +85,7 @@ def identify(documents: DataFrame, languages: list[str], log_probability: np.nda
         totals = np.zeros((len(texts), len(languages)))
         for i, text in enumerate(texts):
             for buckets in ngram_buckets(text or ""):
-                totals[i] += model.value[buckets].sum(axis=0, dtype=np.float64)
+                totals[i] += log_likelihoods(buckets, model.value)
         best = totals.argmax(axis=1)
         share = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         return pd.DataFrame({"lang_pred": np.array(languages, object)[best], "score": share})

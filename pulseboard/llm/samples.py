@@ -11,15 +11,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_sample(documents: DataFrame, label: str, rows_per_label: int, max_labels: int) -> DataFrame:
+def labelled_sample(documents: DataFrame, label: str, rows_per_label: int) -> DataFrame:
     """About ``rows_per_label`` rows of each label, all if it has fewer, chosen by a hash of doc_id.
 
-    Only the ``max_labels`` most frequent labels are kept.  Rows with a null label or id are left out.
+    Rows with a null label or id are left out.
     """
     known = documents.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-    sizes = known.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_labels).collect()
+    sizes = known.groupBy(label).agg(F.count(F.lit(1)).alias("__size"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
-    chosen = F.lit(False)
-    for value, count in sizes:
-        chosen = chosen | ((F.col(label) == value) & (draw < 1_000_000 * rows_per_label / count))
-    return known.where(chosen)
+    # A row per label: a classifier holds far more than that for each.
+    return known.join(F.broadcast(sizes), label).where(draw < 1_000_000 * rows_per_label / F.col("__size")).select(*documents.columns)

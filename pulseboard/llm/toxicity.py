@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -94,13 +96,14 @@ def density(text: str | None, automaton: ahocorasick.Automaton) -> float:
     if not len(automaton):
         return 0.0
     found = [(end - size + 1, end, weight) for end, (size, weight) in automaton.iter(folded)]
-    harmless = [(start, end) for start, end, weight in found if weight is None]
-    total = sum(w for start, end, w in found if w is not None and not any(a <= start and end <= b for a, b in harmless))
+    ends = [end for _, end, weight in found if weight is None]
+    # The earliest start of a harmless phrase among those that end with the i-th or later.
+    starts = list(accumulate((start for start, _, weight in reversed(found) if weight is None), min))[::-1]
+    total = sum(w for start, end, w in found if w is not None and not ((i := bisect_left(ends, end)) < len(ends) and starts[i] <= start))
     return total / max(10, folded.count(" ") - 1)
 
 
-def fit_lexicon(documents: DataFrame, labels: DataFrame, rows_per_label: int = 5_000, min_evidence: float = 35.0, min_weight: float = 4.0,
-                max_terms: int = 2_000) -> Lexicon:
+def fit_lexicon(documents: DataFrame, labels: DataFrame, rows_per_label: int = 5_000, min_evidence: float = 35.0, min_weight: float = 4.0) -> Lexicon:
     """Learn a lexicon from texts (doc_id, text) and their labels (doc_id, toxic: 1 or 0), without held-out documents.
 
     Words and beginnings of words are counted over a sample of at most about ``rows_per_label`` documents of
@@ -113,7 +116,7 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, rows_per_label: int = 5
     """
     known = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
     # The limit holds for odd tables too, where one id has very many labels.
-    chosen = labelled_sample(known, "toxic", rows_per_label, 2).limit(4 * rows_per_label)
+    chosen = labelled_sample(known, "toxic", rows_per_label).orderBy(F.xxhash64("doc_id", "toxic")).limit(4 * rows_per_label)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = sample.select("doc_id", "toxic", "text", min_hashes("text").alias("sketch"))
     for i in range(len(SKETCHES)):
@@ -142,11 +145,14 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, rows_per_label: int = 5
     odds = F.log((toxic + 0.5) / documents.toxic) - F.log((clean + 0.5) / documents.clean)
     terms = counts.where("term <> ''").select("term", odds.alias("weight"), evidence.alias("evidence"), (toxic > expected).alias("more"))
     terms = terms.where(F.col("more") & (F.col("weight") >= min_weight) & (F.col("evidence") >= min_evidence))
-    best = terms.orderBy(F.desc("evidence"), F.desc(F.length("term")), "term").limit(max_terms).collect()
+    best = terms.orderBy(F.desc("evidence"), F.desc(F.length("term")), "term").collect()
     weights: dict[str, float] = {}
+    beginnings: set[str] = set()  # of the terms kept
     for term, weight, *_ in best:
-        if not any(term.startswith(kept) or kept.startswith(term) for kept in weights):
+        own = [term[:n] for n in range(1, len(term) + 1)]
+        if term not in beginnings and weights.keys().isdisjoint(own):
             weights[term] = weight
+            beginnings.update(own)
     lexicon = Lexicon(weights)
     scored = sample.select("toxic", text_density(F.col("text"), lexicon).alias("density")).toPandas().sort_values("density")
     # Cut where the share of clean documents below plus that of toxic ones above is highest.

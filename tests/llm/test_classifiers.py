@@ -60,3 +60,26 @@ def test_languages_are_told_apart(spark):
     assert [(found[i].lang_pred, found[i].score) for i in (300, 301, 302)] == [("und", 0.0)] * 3
     assert found[303].lang_pred == "yy" and 0.5 < found[303].score <= 1
     assert {r.lang_pred for r in identify(documents, *fit_languages(documents.limit(0))).collect()} == {"und"}
+
+
+def test_harmless_matches_equal_a_plain_comparison():
+    draw = random.Random(4)
+    automaton = Lexicon({" ab": 1.0, " ab ": 2.0, " c": 0.5}, benign=("ab c", "c ab", "c c c")).automaton()
+    for _ in range(300):
+        text = " ".join(draw.choices(["ab", "c", "x", "abc"], k=draw.randint(1, 12)))
+        folded = fold(text)
+        places = lambda term: [(i, i + len(term)) for i in range(len(folded)) if folded.startswith(term, i)]
+        harmless = [p for phrase in ("ab c", "c ab", "c c c") for p in places(fold(phrase))]
+        total = sum(w for term, w in ((" ab", 1.0), (" ab ", 2.0), (" c", 0.5)) for a, b in places(term) if not any(x <= a and b <= y for x, y in harmless))
+        assert density(text, automaton) == total / max(10, folded.count(" ") - 1)
+    assert density("ab c " * 100_000, automaton) == 0
+
+
+def test_every_language_is_learned(spark):
+    # 250 invented languages, each with letters of its own, and one text longer than all others.
+    letters = [chr(0x4E00 + 3 * i) + chr(0x4E01 + 3 * i) + chr(0x4E02 + 3 * i) for i in range(250)]
+    rows = [(i, letters[i] * 5, f"l{i}") for i in range(250)]
+    languages, matrix = fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert len(languages) == 250
+    found = identify(spark.createDataFrame([(i, letters[i][::-1] * (1 if i else 20_000)) for i in range(250)], "doc_id bigint, text string"), languages, matrix)
+    assert all(r.lang_pred == f"l{r.doc_id}" for r in found.collect())

@@ -106,7 +106,7 @@ class FragmentEncoder:
     def _unknown(self, words: set[str]) -> list[str]:
         """Those of the words that were not met lately."""
         new = words.difference(self.known)
-        back = new.intersection(self.older)
+        back = [w for w in new if w in self.older]
         self.known.update(zip(back, map(self.older.__getitem__, back), strict=True))
         return list(new.difference(back))
 

@@ -15,8 +15,8 @@ import importlib
 
 from pulseboard.session import build_session
 
-PLAN_MODULES = ["archive_rankings", "archive_reports", "topic_reports", "keyed_tables", "live_boards",
-                "notifications", "jobs"]
+PLAN_MODULES = ["archive_rankings", "archive_reports", "archive_care", "topic_reports", "keyed_tables", "live_boards",
+                "notifications", "digests", "jobs", "consumers"]
 
 
 def find_job(name: str):

@@ -23,17 +23,28 @@ def payload_fields(archive: DataFrame, keep: list[str]) -> DataFrame:
                                array_size_member(doc, "mails_group").alias("recipient_count")])
 
 
-def spelling_variants(rows: DataFrame, dimensions=("language", "nation")) -> DataFrame:
-    """Spellings of a dimension that share a normal form with another spelling.
+def _counted_spellings(rows: DataFrame, dimensions=("language", "nation")) -> DataFrame:
+    """Rows per exact value of each dimension, with the value's normal form.
 
-    Rows are counted per exact value first (a partial aggregate), so the
-    Python normal form runs once per distinct value, not per row."""
+    Rows are counted first (a partial aggregate), so the Python normal form runs
+    once per distinct value, not per row."""
     out = None
     for d in dimensions:
         counted = (rows.where(F.col(d).isNotNull()).groupBy(F.col(d).alias("variant"))
                    .agg(F.count(F.lit(1)).alias("rows")).withColumn("dimension", F.lit(d)))
         out = counted if out is None else out.unionByName(counted)
-    normal = out.withColumn("normal", normal_form(F.col("variant")))
+    return out.withColumn("normal", normal_form(F.col("variant")))
+
+
+def spelling_variants(rows: DataFrame, dimensions=("language", "nation")) -> DataFrame:
+    """Spellings of a dimension that share a normal form with another spelling."""
     spellings = Window.partitionBy("dimension", "normal")
-    shared = normal.withColumn("_n", F.count(F.lit(1)).over(spellings))
+    shared = _counted_spellings(rows, dimensions).withColumn("_n", F.count(F.lit(1)).over(spellings))
     return shared.where(F.col("_n") >= 2).select("dimension", "normal", "variant", "rows")
+
+
+def elected_spellings(rows: DataFrame, dimensions=("language", "nation")) -> DataFrame:
+    """Each spelling (``variant``) and the most frequent one of the same normal form (``spelling``);
+    of equally frequent ones, the first in binary order."""
+    by_votes = Window.partitionBy("dimension", "normal").orderBy(F.desc("rows"), "variant")
+    return _counted_spellings(rows, dimensions).select("dimension", "variant", F.first("variant").over(by_votes).alias("spelling"), "rows")

@@ -1,4 +1,4 @@
-"""What the archive holds and how accounts use it, and taking personal data out of it."""
+"""What the archive holds and how accounts use it, and rewriting it: one spelling per thing, no erased personal data."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard.functions.json_walk import values_of, without_elements
-from pulseboard.operators.archive_stats import payload_fields
+from pulseboard.operators.archive_stats import elected_spellings, payload_fields
 from pulseboard.session import new_run_dir
 from pulseboard.sources.archive import read_archive
 from pulseboard.sources.tables import read_table
@@ -118,10 +118,84 @@ def erase(spark: SparkSession, archive: str, account_ids: list[int], addresses:
     return changes.select("doc_id", "action", "recipients")
 
 
+def copy_by_date(spark: SparkSession, data_dir: str) -> str:
+    """A new copy of the ``event_archive`` table, kept by ``event_date``; returns its folder."""
+    archive = new_run_dir(spark, "archive_copy")
+    read_table(spark, data_dir, "event_archive").hint("rebalance", "event_date").write.partitionBy("event_date").parquet(archive)
+    return archive
+
+
 def erase_personal_data(spark: SparkSession, data_dir: str, account_ids: list[int] | None = None, addresses: list[str] | None = None,
                         archive: str | None = None) -> DataFrame:
     """Erase accounts and addresses from ``archive``, by default from a copy of the ``event_archive`` table kept by date."""
-    if archive is None:
-        archive = new_run_dir(spark, "archive_copy")
-        read_table(spark, data_dir, "event_archive").hint("rebalance", "event_date").write.partitionBy("event_date").parquet(archive)
-    return erase(spark, archive, account_ids or [7340021], addresses or ["ops-alerts@example.net"])
+    return erase(spark, archive or copy_by_date(spark, data_dir), account_ids or [7340021], addresses or ["ops-alerts@example.net"])
+
+
+def respell(spark: SparkSession, archive: str, replacements: str) -> None:
+    """Give each language and nation in an archive kept by ``event_date`` its most frequent spelling.
+
+    The spellings that go are written to the new folder ``replacements`` first.  Only dates that hold
+    one are rewritten.  A run that stops halfway has only added rows to the spellings that stay, so
+    the next run elects the same ones and does the rest."""
+    documents = spark.read.parquet(archive)
+    elected_spellings(documents).where("variant != spelling").write.parquet(replacements)
+    replaced = spark.read.parquet(replacements)
+    found = documents
+    for dimension in ("language", "nation"):
+        # As a stored table its size is known, so Spark broadcasts it only while it is small.
+        known = replaced.where(F.col("dimension") == dimension).select(F.col("variant").alias(dimension), F.col("spelling").alias(f"{dimension}_spelling"))
+        found = found.join(known, dimension, "left")
+    changed = F.col("language_spelling").isNotNull() | F.col("nation_spelling").isNotNull()
+    days = [r.event_date for r in found.where(changed).select("event_date").distinct().collect()]  # one row per date
+    if days:
+        respelt = found.where(F.col("event_date").isin(days)).withColumns(
+            {d: F.coalesce(f"{d}_spelling", d) for d in ("language", "nation")}).select(*documents.columns)
+        respelt.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(archive)
+
+
+def unify_spellings(spark: SparkSession, data_dir: str, archive: str | None = None, replacements: str | None = None) -> DataFrame:
+    """Rewrite ``archive`` (default: a copy of the ``event_archive`` table) with one spelling per language and nation; return its documents.
+
+    Spellings that differ only in case, width or surrounding white space are one thing; the most frequent
+    one stays.  ``replacements`` is a new folder for the table of ``dimension, variant, spelling, rows``."""
+    archive = archive or copy_by_date(spark, data_dir)
+    respell(spark, archive, replacements or new_run_dir(spark, "replaced_spellings"))
+    return spark.read.parquet(archive).select("doc_id", "language", "nation")
+
+
+def retention(activity: DataFrame) -> DataFrame:
+    """Accounts active again in each week after that of their first event, from rows of ``actor_id, event_date``.
+
+    Weeks begin on Monday.  An account's weeks are bits of a number, 62 weeks in each, so however
+    many events it has, it leaves a task as one row for each such span; accounts active in the same weeks are then counted
+    together before their bits are told apart."""
+    span = 62  # bits of a bigint that leave its sign alone
+    week = F.floor((F.unix_date("event_date") + 3) / 7)  # day 0 was a Thursday
+    monday = lambda w: F.date_from_unix_date((w * 7 - 3).cast("int"))
+    weeks = activity.select("actor_id", F.floor(week / span).alias("era"), F.pmod(week, F.lit(span)).cast("int").alias("bit"))
+    active = weeks.groupBy("actor_id", "era").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    lowest = F.bit_count(F.expr("(bits & -bits) - 1"))
+    first = F.min(F.col("era") * span + lowest).over(Window.partitionBy("actor_id"))
+    alike = active.withColumn("cohort", first).groupBy("cohort", "era", "bits").agg(F.count(F.lit(1)).alias("accounts"))
+    told = alike.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(span - 1)))).where("shiftright(bits, bit) & 1 = 1")
+    counts = told.groupBy("cohort", (F.col("era") * span + F.col("bit") - F.col("cohort")).cast("int").alias("weeks_later")).agg(F.sum("accounts").alias("active"))
+    # Every account of a cohort is active in its first week.
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return counts.select(monday(F.col("cohort")).alias("cohort_week"), "weeks_later", "active", size.alias("cohort_size"), (F.col("active") / size).alias("share"))
+
+
+def account_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By week of first activity, how many accounts are active again in each later week."""
+    return retention(payload_fields(read_archive(spark, data_dir), ["event_date"]).where("actor_id IS NOT NULL").select("actor_id", "event_date"))
+
+
+# The same result in SQL, for DuckDB over the same tables.
+ACCOUNT_RETENTION_SQL = """
+WITH weeks AS (
+  SELECT DISTINCT CAST(payload ->> '$.actor.id' AS BIGINT) AS actor_id, CAST(date_trunc('week', event_date) AS DATE) AS week
+  FROM event_archive WHERE json_type(payload, '$.actor.id') IN ('BIGINT', 'UBIGINT')),
+cohorts AS (SELECT *, min(week) OVER (PARTITION BY actor_id) AS cohort_week FROM weeks),
+sizes AS (SELECT cohort_week, count(DISTINCT actor_id) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS active, cohort_size, count(*) / cohort_size AS share
+FROM cohorts JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_size
+"""

@@ -202,21 +202,25 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def latest_commits(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """The commits that the latest run left under ``output``; before the first run, those of the table ``committed_offsets``."""
+    commits = read_table(spark, data_dir, "committed_offsets")
+    if not path_exists(spark, f"{output}/committed_offsets"):
+        return commits
+    written = spark.read.parquet(f"{output}/committed_offsets")
+    latest = written.agg(F.max(BATCH_COLUMN)).first()[0]
+    return written.where(F.col(BATCH_COLUMN) == latest).select(*commits.columns)
+
+
 def _unread(spark: SparkSession, data_dir: str, table: str, topic: str, group_id: str, output: str):
     """``(records, positions after them, batch id)`` that a consumer group has to
     read next, or None when it has read everything.
 
-    Commits start from the table ``committed_offsets``; once a run has written its own under
-    ``output``, those of the latest run count.  The batch id is the sum of the
-    group's positions, so it grows with every committed run.  Where a batch ends is
-    written down before it is worked on: a run that failed before committing is
+    The batch id is the sum of the group's positions, so it grows with every committed run.
+    Where a batch ends is written down before it is worked on: a run that failed before committing is
     repeated with the same records under the same id."""
-    commits = read_table(spark, data_dir, "committed_offsets")
+    commits = latest_commits(spark, data_dir, output)
     schema = commits.schema
-    if path_exists(spark, f"{output}/committed_offsets"):
-        written = spark.read.parquet(f"{output}/committed_offsets")
-        latest = written.agg(F.max(BATCH_COLUMN)).first()[0]
-        commits = written.where(F.col(BATCH_COLUMN) == latest).select(*schema.names)
     records = from_commits(read_records(spark, table_path(data_dir, table)), commits, group_id, topic)
     if records.isEmpty():
         return None

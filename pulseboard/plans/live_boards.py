@@ -18,6 +18,8 @@ from pulseboard.operators import rankings as R
 from pulseboard.operators.intervals import at_instants, counts_over_time
 from pulseboard.plans.keyed_tables import KEYED_RECORDS_CTE, distinct_versions, keyed_records, keyed_store
 from pulseboard.plans.topic_reports import EVENT_RECORDS_CTE
+from pulseboard.session import new_run_dir
+from pulseboard.sources.sinks import publish_boards
 from pulseboard.sources.tables import read_table, table_path
 from pulseboard.sources.topic import RECORD_KEY, distinct_records, read_records
 
@@ -55,18 +57,30 @@ def boards_at_ticks(intervals: DataFrame, ticks: DataFrame, k: int) -> DataFrame
     return R.top_k(shown, "key", k, by=["tick_id", "dimension"]).select(*BOARD_COLUMNS)
 
 
-def live_leaderboards(spark: SparkSession, data_dir: str, window=180, k: int = 3) -> DataFrame:
+def published(boards: DataFrame, path: str | None) -> DataFrame:
+    """Append the boards of a run to the board table at ``path`` (default: a new one); return the table."""
+    path = path or f"{new_run_dir(boards.sparkSession, 'live_boards')}/boards"
+    publish_boards(boards, path)
+    return boards.sparkSession.read.parquet(path)
+
+
+def archive_boards(spark: SparkSession, data_dir: str, window=180, k: int = 3) -> DataFrame:
     """Both boards at every refresh of the schedule, against the archive as it stood."""
     records = read_records(spark, table_path(data_dir, "topic_records"))
     ticks = read_table(spark, data_dir, "board_ticks")
     return boards_at_ticks(archived_intervals(records, window), ticks, k)
 
 
-def live_leaderboards_keyed(spark: SparkSession, data_dir: str, window=180, k: int = 3) -> DataFrame:
-    """Both boards at every refresh, against the keyed table as it stood."""
+def live_leaderboards(spark: SparkSession, data_dir: str, window=180, k: int = 3, boards: str | None = None) -> DataFrame:
+    """Publish both boards of every refresh, against the archive as it stood, to the board table ``boards``; return the table."""
+    return published(archive_boards(spark, data_dir, window, k), boards)
+
+
+def live_leaderboards_keyed(spark: SparkSession, data_dir: str, window=180, k: int = 3, boards: str | None = None) -> DataFrame:
+    """Publish both boards of every refresh, against the keyed table as it stood, to the board table ``boards``; return the table."""
     versions = distinct_versions(keyed_records(spark, data_dir))
     intervals = keyed_intervals(versions, keyed_store(spark, data_dir), window)
-    return boards_at_ticks(intervals, read_table(spark, data_dir, "board_ticks"), k)
+    return published(boards_at_ticks(intervals, read_table(spark, data_dir, "board_ticks"), k), boards)
 
 
 def previous_ticks(ticks: DataFrame, ids_per_piece: int = 100_000) -> DataFrame:
@@ -100,7 +114,7 @@ def key_changes(boards: DataFrame, ticks: DataFrame) -> DataFrame:
 def board_changes(spark: SparkSession, data_dir: str, window=180, k: int = 3) -> DataFrame:
     """Languages and nations entering or leaving the live top three between refreshes."""
     ticks = read_table(spark, data_dir, "board_ticks")
-    return key_changes(live_leaderboards(spark, data_dir, window, k), ticks)
+    return key_changes(archive_boards(spark, data_dir, window, k), ticks)
 
 
 # The same results in SQL, for DuckDB over the same tables.

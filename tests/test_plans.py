@@ -41,8 +41,8 @@ def test_date_range_scan_filters_dates(spark, small_dir):
 
 
 JVM_ONLY = [AR.sliding_leaderboards, RP.payload_fields, RP.top_accounts, T.parse_events, T.leaderboards_from_topic,
-            T.duplicate_payloads, KT.merge_keyed_store, LB.live_leaderboards, NT.compose_messages,
-            NT.recipients_per_account, NT.extract_recipients_text]
+            T.duplicate_payloads, KT.merge_keyed_store, LB.archive_boards, NT.compose_messages,
+            NT.recipients_per_account, NT.text_cuts]
 
 
 @pytest.mark.parametrize("job", JVM_ONLY, ids=[j.__name__ for j in JVM_ONLY])
@@ -58,7 +58,7 @@ def test_parse_runs_once_per_record(spark, small_dir):
 
 
 def test_live_boards_broadcast_the_schedule(spark, small_dir):
-    plan = plan_of(LB.live_leaderboards(spark, small_dir))
+    plan = plan_of(LB.archive_boards(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from pulseboard.llm.files import stored
 from pulseboard.sources.tables import read_table
 
 WINDOW = 13
@@ -24,8 +25,8 @@ WINDOW = 13
 IGNORED = (0, 1, 3, 9)
 FACTORS = np.array([[xxh64_intdigest(bytes([i])) | 1] for i in range(WINDOW)], np.uint64)
 STRETCH = 1 << 13  # windows hashed at a time
-FILTER_BITS = 1 << 24
-FILTER_SHIFTS = (0, 20, 40)  # each gives one filter position of a hash
+FILTER_BITS = range(24, 29)  # a filter has 2^24 to 2^28 bits, 32 MB at most
+FILTER_SHIFTS = (0, 18, 36)  # each gives one filter position of a hash
 WORDS = re.compile(r"\w+")
 
 
@@ -64,7 +65,7 @@ def seeded_windows(texts: DataFrame, present: np.ndarray | None = None, sizes: l
                     seeds = seed_hashes(some).ravel()
                     at = np.arange(len(seeds))
                     for shift in FILTER_SHIFTS if present is not None else ():
-                        bits = seeds[at] >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)
+                        bits = seeds[at] >> np.uint64(shift) & np.uint64(64 * len(present) - 1)
                         at = at[present[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) == 1]
                     if len(at):
                         own = at % len(some)
@@ -76,12 +77,15 @@ def seeded_windows(texts: DataFrame, present: np.ndarray | None = None, sizes: l
     return texts.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, position int, seed bigint, words binary")
 
 
-def hash_filter(seeded: DataFrame) -> np.ndarray:
-    """A Bloom filter of the column ``seed``: always ``FILTER_BITS`` bits, whatever the table's size."""
-    bits = F.explode(F.array(*[F.shiftrightunsigned("seed", s).bitwiseAND(FILTER_BITS - 1) for s in FILTER_SHIFTS]))
+def hash_filter(seeded: DataFrame, hashes: int) -> np.ndarray:
+    """A Bloom filter of the column ``seed``, with 32 bits or more for each of the ``hashes`` up to 8 million.
+
+    Beyond that it stays at its greatest size, so more windows pass by chance and are compared in vain."""
+    size = 1 << min(max((32 * hashes).bit_length(), FILTER_BITS[0]), FILTER_BITS[-1])
+    bits = F.explode(F.array(*[F.shiftrightunsigned("seed", s).bitwiseAND(size - 1) for s in FILTER_SHIFTS]))
     words = seeded.select(bits.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, CAST(bit & 63 AS INT))")).alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 64, np.uint64)
+    out = np.zeros(size // 64, np.uint64)
     out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
     return out
 
@@ -95,14 +99,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_equal: int = 11)
     No such window is missed if ``min_equal`` is 11 or more; with less, some are.
     Rows that repeat a doc_id, null included, are reported together; it can be of any type.
 
-    Documents are hashed where they are read.  A filter of fixed size holds the benchmark's
-    hashes, so only windows that probably match are shuffled, however large the benchmark is.
+    Documents are hashed where they are read.  A filter of bounded size holds the benchmark's
+    hashes, so only windows that probably match are shuffled.
     """
     items = seeded_windows(benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text"))
     # Items often share their wording; equal windows are searched once.
-    items = items.groupBy("seed", F.col("words").alias("item_words")).agg(F.sort_array(F.collect_set("id")).alias("item_ids"))
-    sizes = [r.size for r in items.select((F.length("item_words") / 4).cast("int").alias("size")).distinct().collect()]
-    found = seeded_windows(documents.select(F.col("doc_id").alias("id"), "text"), hash_filter(items), sizes or [WINDOW])
+    items = stored(items.groupBy("seed", F.col("words").alias("item_words")).agg(F.sort_array(F.collect_set("id")).alias("item_ids")), "benchmark_windows")
+    sizes = {r.size: r.hashes for r in items.groupBy((F.length("item_words") / 4).cast("int").alias("size")).agg(F.count(F.lit(1)).alias("hashes")).collect()}
+    found = seeded_windows(documents.select(F.col("doc_id").alias("id"), "text"), hash_filter(items, sum(sizes.values())), list(sizes) or [WINDOW])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

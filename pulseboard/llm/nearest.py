@@ -8,9 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulseboard.llm.files import stored
 from pulseboard.sources.tables import read_table
 
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 256
+BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4_096
 
 
 def as_integers(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -104,5 +105,5 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best matches of every embedding whose id is divisible by 50, among all embeddings."""
-    vectors = as_integers(read_table(spark, sf_dir, "embeddings"))
+    vectors = stored(as_integers(read_table(spark, sf_dir, "embeddings")), "vectors")
     return top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0))

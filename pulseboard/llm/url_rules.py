@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
+from itertools import product
 
 import pandas as pd
 from pyspark.ml.fpm import FPGrowth
@@ -33,6 +35,17 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(url, F.lit(""))), F.lit(r"[\p{L}-]{2,}"), F.lit(0)))
 
 
+def inseparable(baskets: DataFrame, least: int) -> dict[str, list[str]]:
+    """Tokens found on exactly the same pages, ``least`` or more, keyed by the first of them.
+
+    A sum of hashes tells sets of pages apart.  The driver gets at most (mean tokens of a page) x pages / ``least`` tokens."""
+    page = F.xxhash64(F.array_sort("items")).cast("decimal(20,0)")
+    found = baskets.select(page.alias("page"), F.explode("items").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("page").alias("which")).where(F.col("pages") >= least)
+    groups = found.groupBy("pages", "which").agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
+    return {r.tokens[0]: r.tokens for r in groups.select("tokens").collect()}
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_pages: int = 20, min_confidence: float = 0.6) -> list[tuple[frozenset[str], float]]:
     """Token sets that mark bad pages, with their confidence, from the columns ``url`` and ``bad``.
 
@@ -41,15 +54,20 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_pages: int =
     ``min_confidence`` are dropped.  So is a rule that with a token less is at least as confident: the
     shorter one fits all its URLs, so verdicts and confidences stay the same, and of the many sets of
     tokens that all URLs of a site share only single tokens remain.
+    Tokens that never occur apart are mined as one, since FP-growth would list all their subsets; in
+    the rules each of them may stand for the others.
     Pages with a null label teach nothing; without labels there are no rules.
     """
     known = labelled.where(F.col("bad").isNotNull())
-    items = url_tokens(F.col("url"))
-    baskets = known.select(F.when(F.col("bad"), F.array_append(items, F.lit(BAD))).otherwise(items).alias("items"))
-    pages = baskets.count()
+    tokens = stored(known.select("bad", url_tokens(F.col("url")).alias("items")), "url_tokens")
+    pages = tokens.count()
     if pages < min_pages:
         return []
     support = max(min_support, min_pages / pages)
+    together = inseparable(tokens, math.ceil(support * pages))
+    spare = [token for group in together.values() for token in group[1:]]
+    items = F.filter("items", lambda token: ~token.isin(spare)) if spare else F.col("items")
+    baskets = tokens.select(F.when(F.col("bad"), F.array_append(items, F.lit(BAD))).otherwise(items).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.where(F.col("consequent")[0] == BAD)
     rules = stored(found.select(F.array_sort("antecedent").alias("tokens"), "confidence"), "url_rules")
@@ -57,7 +75,7 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_pages: int =
                            F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))).alias("tokens"))
     needless = shorter.join(rules, "tokens").where("confidence >= reached").select(F.col("longer").alias("tokens"))
     needed = rules.join(needless, "tokens", "left_anti")
-    return [(frozenset(r.tokens), r.confidence) for r in needed.collect()]
+    return [(frozenset(choice), r.confidence) for r in needed.collect() for choice in product(*(together.get(t, [t]) for t in r.tokens))]
 
 
 def judge_urls(pages: DataFrame, listed: dict[str, str], mined: list[tuple[frozenset[str], float]]) -> DataFrame:
@@ -68,10 +86,11 @@ def judge_urls(pages: DataFrame, listed: dict[str, str], mined: list[tuple[froze
     whose confidence is given, and allowed otherwise.  Null and malformed URLs have an empty host
     and path, so no listed rule fits them.
     """
-    by_host = defaultdict(list)
+    by_host, longest = defaultdict(list), 1
     for rule in sorted(listed, key=lambda r: (-len(r), r)):
         host, slash, path = rule.partition("/")
         by_host[host].append((slash + path, rule))
+        longest = max(longest, host.count(".") + 1)
     # Each mined rule is filed under its rarest token, so a URL meets few rules that don't fit.
     uses = defaultdict(int)
     for tokens, _ in mined:
@@ -82,7 +101,7 @@ def judge_urls(pages: DataFrame, listed: dict[str, str], mined: list[tuple[froze
         by_token[min(tokens, key=lambda t: (uses[t], t))].append((tokens, confidence))
 
     def listed_rule(host: str, path: str) -> str | None:
-        labels = host.split(".")
+        labels = host.rsplit(".", longest)[-longest:]  # no listed host has more
         suffixes = (".".join(labels[i:]) for i in range(len(labels)))
         fitting = [rule for s in suffixes for prefix, rule in by_host.get(s, ()) if path.startswith(prefix)]
         return max(fitting, key=len, default=None)

@@ -1,6 +1,7 @@
 """WARC archives and URL rules on small tables made up for the tests."""
 
 import hashlib
+import time
 
 from pulseboard.llm.url_rules import LISTED_RULES, judge_urls, mine_rules
 from pulseboard.llm.warc import read_archives, write_archives
@@ -69,3 +70,18 @@ def test_many_shared_tokens_leave_room_for_other_rules(spark):
     rules = mine_rules(spark.createDataFrame(rows, "url string, bad boolean"))
     assert dict(rules) == {frozenset([f"w-{letter}"]): 1.0 for letter in "abcdefghijklmn"} | {
         frozenset(["small"]): 0.8, frozenset(["small", "extra"]): 1.0}
+
+
+def test_sites_with_many_shared_tokens_are_mined(spark):
+    letters = "abcdefghijklmnopqrst"
+    shared = "/".join(f"{side}-{letter}" for side in ("x", "y") for letter in letters)
+    rows = [(f"{shared}/{i}", True) for i in range(20)] + [(f"fine/{i}", False) for i in range(20)]
+    assert dict(mine_rules(spark.createDataFrame(rows, "url string, bad boolean"))) == {
+        frozenset([f"{side}-{letter}"]): 1.0 for side in ("x", "y") for letter in letters}
+
+
+def test_long_hosts_take_no_longer_than_others(spark):
+    pages = spark.createDataFrame([(1, f"http://{'a.' * 500_000}example.net/en/"), (2, f"http://{'a.' * 500_000}net")], "page_id int, url string")
+    start = time.monotonic()
+    assert [(r.rule, r.verdict) for r in judge_urls(pages, LISTED_RULES, []).orderBy("page_id").collect()] == [("example.net/en/", "allow"), (None, "allow")]
+    assert time.monotonic() - start < 30

@@ -1,11 +1,13 @@
 """Toxicity and language classifiers: held-out accuracy on texts made up for the tests."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pulseboard.llm.language import fit_languages, identify
+from pulseboard.llm.language import BUCKETS, fit_languages, identify
 from pulseboard.llm.samples import held_out
 from pulseboard.llm.toxicity import Lexicon, density, fit_lexicon, fold, toxicity
 
@@ -83,3 +85,22 @@ def test_every_language_is_learned(spark):
     assert len(languages) == 250
     found = identify(spark.createDataFrame([(i, letters[i][::-1] * (1 if i else 20_000)) for i in range(250)], "doc_id bigint, text string"), languages, matrix)
     assert all(r.lang_pred == f"l{r.doc_id}" for r in found.collect())
+
+
+def test_language_scores_equal_a_plain_count(spark):
+    learned = [(1, "Aba cab", "xx"), (2, "abba", "xx"), (3, "cddc dab", "yy"), (4, "e", "zz")]
+    asked = [(10, "abc"), (11, "DAD"), (12, "e be"), (13, "a" * 9000)]
+    grams = lambda text: [text.lower()[i : i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)]
+    counts = {lang: Counter(g for _, text, own in learned if own == lang for g in grams(text)) for _, _, lang in learned}
+
+    def chance(text, lang):
+        total = sum(counts[lang].values()) + 0.5 * BUCKETS
+        return sum(n * math.log((counts[lang][g] + 0.5) / total) for g, n in Counter(grams(text)).items())
+
+    model = fit_languages(spark.createDataFrame(learned, "doc_id bigint, text string, lang string"))
+    found = {r.doc_id: r for r in identify(spark.createDataFrame(asked, "doc_id bigint, text string"), *model).collect()}
+    for doc, text in asked:
+        chances = {lang: chance(text, lang) for lang in counts}
+        best = max(chances, key=chances.get)
+        assert found[doc].lang_pred == best
+        assert math.isclose(found[doc].score, 1 / sum(math.exp(c - chances[best]) for c in chances.values()), rel_tol=1e-3)

@@ -1,7 +1,7 @@
 """Archive reports and rankings compared with SQL statements of the same results."""
 
 import pytest
-from conftest import duck, normalize, rows_of
+from tests.conftest import duck, normalize, rows_of
 from pyspark.sql import functions as F
 
 from pulseboard.plans import archive_rankings as AR

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 import pytest
-from conftest import normalize, rows_of
+from tests.conftest import normalize, rows_of
 
 from pulseboard.functions.json_walk import values_of, without_elements
 from pulseboard.plans import archive_care as AC

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import rows_of
+from tests.conftest import rows_of
 from pyspark.sql import functions as F
 
 from pulseboard.operators.offset_ranges import RANGES, add_to_ranges

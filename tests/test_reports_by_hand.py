@@ -9,7 +9,7 @@ import tempfile
 from datetime import date, datetime, timezone
 
 import pytest
-from conftest import normalize, rows_of
+from tests.conftest import normalize, rows_of
 
 from pulseboard.plans import archive_rankings as AR
 from pulseboard.plans import archive_reports as RP

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
 import pytest
-from conftest import duck, normalize, rows_of
+from tests.conftest import duck, normalize, rows_of
 
 from pulseboard.plans import archive_care as AC
 from pulseboard.plans import consumers as C

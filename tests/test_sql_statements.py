@@ -4,7 +4,7 @@ regular tables and on the odd ones (nulls, repeated rows and keys)."""
 import json
 
 import pytest
-from conftest import duck, normalize, rows_of
+from tests.conftest import duck, normalize, rows_of
 
 from pulseboard.plans import jobs as JB
 from pulseboard.plans import keyed_tables as KT

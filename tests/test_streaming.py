@@ -2,7 +2,7 @@
 neither loses nor repeats records."""
 
 import pyarrow.parquet as pq
-from conftest import rows_of
+from tests.conftest import rows_of
 from pyspark.sql import functions as F
 
 from pulseboard.operators import notify as N

@@ -22,7 +22,7 @@ from pulseboard.plans.notifications import RECIPIENTS_CTE, fanned
 from pulseboard.plans.topic_reports import EVENT_RECORDS_CTE
 from pulseboard.session import new_run_dir
 from pulseboard.sources.archive import read_archive, scan_dates
-from pulseboard.sources.files import committed, path_exists
+from pulseboard.sources.files import committed, is_folder, path_exists
 from pulseboard.sources.keyed_table import compact_keyed_table, start_keyed_table
 from pulseboard.sources.sinks import BATCH_COLUMN, append_table, publish_boards, replace_dates, write_batch
 from pulseboard.sources.tables import read_table, table_path
@@ -38,12 +38,20 @@ ARCHIVED = ("partition int, offset bigint, timestamp timestamp, language string,
             "event_date date, ingest_batch bigint")
 
 
+def _record_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The records of a topic's table as a stream.  The table is a file, or a folder of files as Spark writes it."""
+    path = table_path(data_dir, table)
+    if is_folder(spark, path):
+        return read_records_stream(spark, path, "*")
+    return read_records_stream(spark, data_dir, f"{table}.parquet")
+
+
 def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_records_stream(spark, data_dir, "topic_records.parquet")
+    return _record_stream(spark, data_dir, "topic_records")
 
 
 def _keyed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_records_stream(spark, data_dir, "keyed_records.parquet")
+    return _record_stream(spark, data_dir, "keyed_records")
 
 
 def read_topic(spark: SparkSession, data_dir: str, starting_offsets: str = "earliest") -> DataFrame:

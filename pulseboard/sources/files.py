@@ -13,6 +13,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True for an existing folder, false for a file or a path that doesn't exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path_exists(spark, path) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True once a Spark write into ``folder`` has committed (``_SUCCESS`` exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

@@ -34,6 +34,7 @@ def topic_folders(spark, scratch_dir):
     (JB.notify_collaborators, "1", 6),
     (JB.quarantine_replay, "1", 1),
     (JB.read_topic, "1", 7),
+    (JB.relay_topic, "1", 7),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_all_files_are_read(spark, topic_folders, job, column, total):
     assert job(spark, topic_folders).selectExpr(f"sum({column})").first()[0] == total

@@ -36,6 +36,7 @@ def topic_folders(spark, scratch_dir):
     (JB.read_topic, "1", 7),
     (JB.relay_topic, "1", 7),
     (JB.stream_language_counts, "count", 6),
+    (JB.stream_tumbling_counts, "events", 6),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_all_files_are_read(spark, topic_folders, job, column, total):
     assert job(spark, topic_folders).selectExpr(f"sum({column})").first()[0] == total

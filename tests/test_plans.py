@@ -57,6 +57,11 @@ def test_parse_runs_once_per_record(spark, small_dir):
     assert plan.count("parseJson") == 1
 
 
+def test_text_cut_strips_quotes_once_per_record(spark, small_dir):
+    plan = NT.text_cuts(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" replace(") + plan.count("(replace(") == 1
+
+
 def test_live_boards_broadcast_the_schedule(spark, small_dir):
     plan = plan_of(LB.archive_boards(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -18,6 +18,8 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,10 +88,24 @@ class FragmentEncoder:
                 held, size = [], 0
         yield from self._encode(held)
 
-    def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Look up each distinct word once and put the ids together by the words' numbers."""
+        words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        numbered = words.flatten().dictionary_encode()
+        ids = pa.array(self._ids(numbered.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(numbered.indices)
+        _, ends, content = ids.buffers()
+        if content is None:
+            yield from [b""] * len(texts)
+            return
+        places = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        content = memoryview(content)
+        for start, end in pairwise(places):
+            yield bytes(content[start:end])
+
+    def _ids(self, distinct: list[str]) -> list[bytes]:
+        """The ids of distinct words; new ones are learned."""
         if len(self.known) > KNOWN_AT_MOST:
             self.known, self.older = {}, self.known
-        distinct = list(set().union(*texts))
         new = self._unknown(set(distinct))
         odd = [w for w in new if w.startswith(WORD_END)]
         words = [w for w in new if not w.startswith(WORD_END)]
@@ -97,11 +113,11 @@ class FragmentEncoder:
         self._learn(self._unknown(set().union(*parts)))
         self.known.update((word, b"".join(map(self.known.__getitem__, p))) for word, p in zip(words, parts, strict=True) if len(p) != 1 or p[0] != word)
         self.known.update((w, _packed(self.whole.encode(w[1:], add_special_tokens=False).ids)) for w in odd)
-        near = dict(zip(distinct, map(self.known.__getitem__, distinct), strict=True))  # small enough for the processor's cache
-        for words in texts:
-            yield b"".join(map(near.__getitem__, words))
-        for word in [w for w in {*new, *chain.from_iterable(parts)} if len(w) > LONG_WORD]:
-            del self.known[word]
+        found = list(map(self.known.__getitem__, distinct))
+        long = [w for w in new if len(w) > LONG_WORD]
+        for word in {w for w in chain(long, *map(self.words_of, long)) if len(w) > LONG_WORD}:
+            self.known.pop(word, None)
+        return found
 
     def _unknown(self, words: set[str]) -> list[str]:
         """Those of the words that were not met lately."""
@@ -110,18 +126,18 @@ class FragmentEncoder:
         self.known.update(zip(back, map(self.older.__getitem__, back), strict=True))
         return list(new.difference(back))
 
-    def _words(self, text: str) -> list[str]:
-        """The stretches of a text between spaces, in lower case; odd ones, for the library to encode, begin with a mark."""
+    def _words(self, text: str) -> str:
+        """A text in lower case with spaces between its stretches; odd ones, for the library to encode, begin with a mark."""
         chars = set(text)
         for char in chars.difference(self.seen):
             self._classify(char)
         if chars.isdisjoint(self.split_apart) and not any(s in text for s in self.special):
             plain = chars.isdisjoint(self.lower_apart) and is_normalized("NFC", text)
-            return (text.lower() if plain else self.whole.normalizer.normalize_str(text)).replace("\n", " ").split(" ")
+            return (text.lower() if plain else self.whole.normalizer.normalize_str(text)).replace("\n", " ")
         stretches = text.replace("\n", " ").split(" ")
         if len(stretches) == 1:
-            return [WORD_END + text]
-        return [word for stretch in stretches for word in self._words(stretch)]
+            return WORD_END + text
+        return " ".join(map(self._words, stretches))
 
     def _classify(self, char: str) -> None:
         """The library may know another version of Unicode: find out whether it treats a character alike."""

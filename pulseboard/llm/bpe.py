@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from pulseboard.llm.workers import kept_by_workers
@@ -31,6 +32,7 @@ from pulseboard.sources.tables import read_table
 KNOWN_AT_MOST = 500_000  # recent words, and as many older ones, whose ids are kept
 LONG_WORD = 200  # characters from which on a word's ids are not kept
 STRETCH = 1 << 21  # characters of text whose new words are encoded together
+ROWS_AT_ONCE = 1_000  # documents whose ids and decoded texts a task holds
 CUT, WORD_END = "\x01", "\x00"  # marks that byte-level text doesn't hold
 
 
@@ -202,6 +204,25 @@ def decoded(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
     return decode(ids)
 
 
+def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Each document's ``doc_id``, its ``ids`` in the form of :func:`encoded`, and the ``text`` decoded from them.
+
+    Texts are encoded once and rows leave a few at a time, so a task never holds a whole batch of texts, ids and decoded texts."""
+    content = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder, decoder = (kept_by_workers(documents.sparkSession, c, content) for c in (FragmentEncoder, Decoder))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ids = list(encoder().encode(text.as_py() for text in rows["text"]))
+                yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "ids": pa.array(ids, pa.binary()),
+                                                  "text": pa.array(map(decoder().decode, ids), pa.string())})
+
+    schema = T.StructType([documents.schema["doc_id"], T.StructField("ids", T.BinaryType()), T.StructField("text", T.StringType())])
+    return documents.select("doc_id", "text").mapInArrow(convert, schema)
+
+
 def round_trip_digests(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's number of tokens and the SHA-256 digests of its ids and of the text decoded from them.
 
@@ -209,6 +230,6 @@ def round_trip_digests(spark: SparkSession, sf_dir: str, tokenizers: str | None
     of ``documents``, also where ids repeat or are null.
     """
     file = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    ids = read_table(spark, sf_dir, "documents").select("doc_id", encoded(spark, F.col("text"), file).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(decoded(spark, F.col("ids"), file).cast("binary"), 256).alias("decoded_sha256"))
+    found = round_trip(read_table(spark, sf_dir, "documents"), file)
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

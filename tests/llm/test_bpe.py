@@ -1,5 +1,6 @@
 """Fragment-wise encoding and decoding against the tokenizers library on whole texts."""
 
+import hashlib
 import os
 import random
 import struct
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulseboard.llm.bpe import FragmentEncoder, decoded, encoded, side_by_side
+from pulseboard.llm.bpe import FragmentEncoder, decoded, encoded, round_trip_digests, side_by_side
 
 FILE = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 TEXTS = [None, "", " ", "It's  2024's end!?\n\n", "<|endoftext|>x<|startoftext|>y <|endoftext", "fqzqjxk qz", "é é ΟΔΟΣ Σς İ ſ ß", "中文字 \U00010940 ՘ 😀",
@@ -51,3 +52,14 @@ def test_columns_keep_rows_and_clashing_names(spark):
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert (ids_of(row.found), row.back) == (ids, library.decode(ids, skip_special_tokens=False))
     assert with_ids.limit(0).collect() == []
+
+
+def test_round_trip_encodes_each_text_once(spark, scratch_dir):
+    spark.createDataFrame([(n, t) for n, t in enumerate(TEXTS)] + [(None, "no id")], "doc_id bigint, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = round_trip_digests(spark, scratch_dir)
+    assert "decode(encode(" not in found._jdf.queryExecution().executedPlan().toString()
+    rows, library, digest = found.collect(), Tokenizer.from_file(FILE), lambda b: hashlib.sha256(b).hexdigest()
+    assert len(rows) == len(TEXTS) + 1
+    for row in rows:
+        ids = library.encode("no id" if row.doc_id is None else TEXTS[row.doc_id] or "", add_special_tokens=False).ids
+        assert row[1:] == (len(ids), digest(struct.pack(f"<{len(ids)}I", *ids)), digest(library.decode(ids, skip_special_tokens=False).encode()))
